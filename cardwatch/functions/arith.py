@@ -16,22 +16,27 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+BIG = "decimal(38,0)"
+
+
 def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor division of non-negative longs."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+    """Exact floor division of non-negative whole decimals."""
+    return ((a - F.pmod(a, b)) / b).cast(BIG)
 
 
 def ratio_half_up(part, whole, places: int, scale: int = 1) -> Column:
     """``scale * part / whole`` rounded half away from zero to ``places``.
 
-    ``part`` and ``whole`` are integer columns; NULL when ``whole`` is 0
+    ``part`` and ``whole`` are whole-number columns (counts, sums of
+    counts); the arithmetic is done in 38-digit decimals so large products
+    such as positives x negatives do not overflow. NULL when ``whole`` is 0
     or NULL.
     """
-    p, w = _as_column(part).cast("bigint"), _as_column(whole).cast("bigint")
+    p, w = _as_column(part).cast(BIG), _as_column(whole).cast(BIG)
     unit = 10 ** places
-    num = F.abs(p) * F.lit(2 * scale * unit) + w
-    q = _floor_div(num, F.lit(2) * w)
-    return F.when(w > 0, F.signum(p) * q / F.lit(float(unit)))
+    num = F.abs(p) * F.lit(2 * scale * unit).cast(BIG) + w
+    q = _floor_div(num, F.lit(2).cast(BIG) * w)
+    return F.when(w > 0, (F.signum(p) * q.cast("double")) / F.lit(float(unit)))
 
 
 def percent(part, whole, places: int) -> Column:

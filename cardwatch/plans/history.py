@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import age_years, day_of_week, haversine_km, hour_of, is_night
 from cardwatch.operators import layers, quality, reports
-from cardwatch.session import configure
+from cardwatch.plans import jobs
+from cardwatch.session import configure, run_dir
 from cardwatch.sources.tables import read_table
 
 
@@ -49,13 +50,19 @@ def first_ingested(spark, folder):
 
 
 def model_input(spark, folder):
-    """The model input rows."""
-    return ml_input_of(spark, folder)
+    """The model input table, written partitioned by day and read back."""
+    return jobs.write_ml_input(spark, silver_of(spark, folder), run_dir(spark, "ml_input"))
 
 
 def cube(spark, folder):
-    """Fraud cube of the history."""
-    return reports.fraud_cube(silver_of(spark, folder))
+    """Fraud cube of the history, written as the gold table and read back."""
+    return jobs.write_cube(spark, silver_of(spark, folder), run_dir(spark, "fraud_cube"))
+
+
+def silver_job(spark, folder):
+    """The silver job over the loaded history: written table, gate checked."""
+    result = jobs.build_silver(spark, bronze_of(spark, folder), run_dir(spark, "silver"))
+    return result.table
 
 
 def night_and_day(spark, folder):
