@@ -129,7 +129,8 @@ def feature_parity(a: DataFrame, b: DataFrame, tol: float = 1e-6) -> DataFrame:
             aggs += [F.lit(None).cast("double").alias(f"gap_{f}"),
                      F.count_if(matched & ~x.eqNullSafe(y)).alias(f"mis_{f}")]
         else:
-            gap = F.abs(x.cast("double") - y.cast("double"))
+            gap = F.when(x.cast("double") == y.cast("double"), F.lit(0.0)) \
+                   .otherwise(F.abs(x.cast("double") - y.cast("double")))
             differs = (gap > tol) | (x.isNull() != y.isNull())
             aggs += [F.max(F.when(matched, gap)).alias(f"gap_{f}"),
                      F.count_if(matched & differs).alias(f"mis_{f}")]

@@ -38,8 +38,8 @@ def rounded(x: str, places: int) -> str:
 def ratio(part: str, whole: str, places: int, scale: int = 1) -> str:
     """Exact half-away-from-zero rounding of scale * part / whole (integers)."""
     unit = 10 ** places
-    return (f"(CASE WHEN {whole} > 0 THEN sign({part}) * ((abs(CAST({part} AS HUGEINT)) * {2 * scale * unit} + {whole}) "
-            f"// (2 * {whole})) / {float(unit)} END)")
+    return (f"(CASE WHEN ({whole}) > 0 THEN sign({part}) * ((abs(CAST(({part}) AS HUGEINT)) * {2 * scale * unit} + ({whole})) "
+            f"// (2 * ({whole}))) / {float(unit)} END)")
 
 
 def pct(part: str, whole: str, places: int) -> str:

@@ -65,6 +65,12 @@ def trained_model(spark: SparkSession, folder: str, name: str = BOOSTED, version
     return model, version, path
 
 
+def requests_checked(spark, folder):
+    """Every score request with its list of bad fields."""
+    configure(spark)
+    return validate_requests(read_table(spark, folder, "scoring_requests"))
+
+
 def feature_rows(spark, folder):
     """The nine features of every model-input row."""
     return features(ml_input_of(spark, folder))
