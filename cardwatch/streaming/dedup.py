@@ -15,6 +15,7 @@ after it.
 
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +33,33 @@ def dedup_key() -> F.Column:
 
 
 def _keep_first_in_horizon(horizon: timedelta):
-    step = pd.Timedelta(horizon)
-    horizon_ms = int(horizon.total_seconds() * 1000)
+    step = int(horizon.total_seconds() * 1_000_000_000)
+    step_ms = step // 1_000_000
 
     def keep(key, frames, state):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(_ORDER, kind="mergesort")
-        last = pd.Timestamp(state.get[0]) if state.exists else None
-        kept = []
-        for t in rows["delivered_at"]:
-            t = pd.Timestamp(t)
-            if last is None or t - last >= step:
-                kept.append(True)
+        frames = list(frames)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        last = pd.Timestamp(state.get[0]).value if state.exists else None
+        if len(rows) == 1:
+            t = pd.Timestamp(rows["delivered_at"].iat[0]).value
+            kept = last is None or t - last >= step
+            if kept:
                 last = t
-            else:
-                kept.append(False)
-        state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(int(last.value // 1_000_000) + horizon_ms)
-        out = rows[kept]
+            out = rows if kept else rows.iloc[0:0]
+        else:
+            rows = rows.sort_values(_ORDER, kind="mergesort")
+            times = rows["delivered_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
+            mask = np.zeros(len(rows), dtype=bool)
+            for i, t in enumerate(times):
+                if last is None or t - last >= step:
+                    mask[i] = True
+                    last = int(t)
+            out = rows[mask]
+        state.update((pd.Timestamp(last).to_pydatetime(),))
+        state.setTimeoutTimestamp(last // 1_000_000 + step_ms)
         if len(out):
             yield out.drop(columns=["_key"])
 
