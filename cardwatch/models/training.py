@@ -58,11 +58,17 @@ def weighted(rows: DataFrame, train: DataFrame) -> DataFrame:
             .withColumn("label", F.col("is_fraud").cast("double")))
 
 
-def fit_logistic(split_rows: DataFrame, max_iter: int = 100, reg_param: float = 0.01) -> PipelineModel:
-    """Weighted logistic regression on the 'train' rows of a split."""
+def fit_logistic(split_rows: DataFrame, max_iter: int = 100, reg_param: float = 0.03,
+                 elastic_net: float = 1.0) -> PipelineModel:
+    """Weighted logistic regression on the 'train' rows of a split.
+
+    A lasso penalty keeps rare category levels, which a handful of training
+    rows can separate perfectly, from taking huge weights.
+    """
     train = split_rows.where(F.col("split") == SPLIT_TRAIN)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=max_iter, regParam=reg_param, standardization=True)
+                            maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
+                            standardization=True)
     return Pipeline(stages=preparation_stages(one_hot=True) + [lr]).fit(weighted(train, train))
 
 
