@@ -16,8 +16,9 @@ def _stage(model: PipelineModel, kind):
 
 
 def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
-    """Per feature used in a split of the saved boosted model: total gain,
-    number of splits and rows passing through them (5 places), by gain.
+    """Per feature used in a split of the saved boosted model: total gain
+    (impurity decrease times the weighted instances split), number of splits
+    and rows passing through them (5 places), by gain.
 
     Reads the saved tree nodes as a table, so it is an ordinary grouped
     aggregate over however many trees and nodes the model has.
@@ -29,8 +30,12 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     splits = nodes.where(F.col("leftChild") >= 0)
     names = F.element_at(F.array(*[F.lit(f) for f in schemas.FEATURE_COLUMNS]),
                          (F.col("split.featureIndex") + 1).cast("int"))
+    # A node's gain is its impurity decrease per instance; weighted by the
+    # instances it splits it becomes the loss reduction the split brought,
+    # as Spark's own importances count it.
+    weighted_gain = F.col("gain") * F.col("impurityStats")[0]
     return (splits.groupBy(names.alias("feature"))
-            .agg(F.round(F.sum("gain"), 5).alias("gain"),
+            .agg(F.round(F.sum(weighted_gain), 5).alias("gain"),
                  F.round(F.count(F.lit(1)).cast("double"), 5).alias("weight"),
                  F.round(F.sum("rawCount").cast("double"), 5).alias("cover"))
             .orderBy(F.col("gain").desc(), "feature"))

@@ -74,13 +74,15 @@ def fit_logistic(split_rows: DataFrame, max_iter: int = 100, reg_param: float =
 
 def fit_boosted(split_rows: DataFrame, max_rounds: int = 50, max_depth: int = 8,
                 subsample: float = 0.85, step_size: float = 0.1, max_bins: int = 64,
-                min_instances: int = 100, validation_tol: float = 0.001,
-                seed: int = 7) -> PipelineModel:
+                min_instances: int = 100, min_weight_fraction: float = 0.01,
+                validation_tol: float = 0.001, seed: int = 7) -> PipelineModel:
     """Boosted trees on the 'train' rows, stopping early when the error on
     the 'eval' rows stops improving.
 
     Preparation is fitted on training rows only; the boosting sees the
-    eval rows only through its validation indicator.
+    eval rows only through its validation indicator. Each tree node must
+    hold 100 rows and 1% of the total weight, so with a heavily weighted
+    rare class a split cannot isolate a single fraud.
     """
     train = split_rows.where(F.col("split") == SPLIT_TRAIN)
     prep = Pipeline(stages=preparation_stages(one_hot=False)).fit(train)
@@ -93,5 +95,6 @@ def fit_boosted(split_rows: DataFrame, max_rounds: int = 50, max_depth: int = 8,
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         validationIndicatorCol="is_eval", maxIter=max_rounds, maxDepth=max_depth,
                         subsamplingRate=subsample, stepSize=step_size, maxBins=max_bins,
-                        minInstancesPerNode=min_instances, validationTol=validation_tol, seed=seed)
+                        minInstancesPerNode=min_instances, minWeightFractionPerNode=min_weight_fraction,
+                        validationTol=validation_tol, seed=seed)
     return PipelineModel(stages=prep.stages + [gbt.fit(prepared)])
