@@ -40,10 +40,11 @@ def kept_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     out = run_dir(spark, "kept_deliveries")
     kept = dedup_redeliveries(read_messages(spark, capture_path(folder)))
-    query = (kept.writeStream.format("parquet")
-             .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-             .trigger(availableNow=True)
-             .start(os.path.join(out, "data")))
+    writer = (kept.writeStream.format("parquet")
+              .option("checkpointLocation", os.path.join(out, "_checkpoint"))
+              .trigger(availableNow=True))
+    with ingest.expiry_with_data(spark):
+        query = writer.start(os.path.join(out, "data"))
     query.awaitTermination()
     return spark.read.schema(schemas.BUS_SCHEMA).parquet(os.path.join(out, "data"))
 
