@@ -45,12 +45,25 @@ def preceding_total(df: DataFrame, order: list, value: Column = None, out: str =
 
 def sequential_split(ml: DataFrame, eval_fraction: float = 0.2) -> DataFrame:
     """Adds ``split``: the last floor(eval_fraction * rows) rows (at least
-    one) by transaction_ts then transaction_id are 'eval', the rest 'train'."""
-    rows = ml.agg(F.count(F.lit(1))).scalar()
+    one) by transaction_ts then transaction_id are 'eval', the rest 'train'.
+
+    Only the two ordering columns are ranked, to find the first held-out
+    row; every row is then split by comparing its (time, id) with that
+    one-row cutoff, so the wide rows are neither sorted nor joined.
+    """
+    order = [F.col("transaction_ts").asc(), F.col("transaction_id").asc()]
+    keys = ml.select("transaction_ts", "transaction_id")
+    rows = keys.agg(F.count(F.lit(1))).scalar()
     held = F.greatest(F.floor(rows * F.lit(str(eval_fraction)).cast("decimal(10,6)")), F.lit(1))
-    ordered = preceding_total(ml, [F.col("transaction_ts").asc(), F.col("transaction_id").asc()], out="_pos")
-    return (ordered.withColumn("split", F.when(F.col("_pos") >= rows - held, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
-            .drop("_pos"))
+    ranked = preceding_total(keys, order, out="_pos")
+    cutoff = ranked.where(F.col("_pos") == rows - held).select(
+        F.col("transaction_ts").alias("_cut_ts"), F.col("transaction_id").alias("_cut_id"))
+    at_or_after = (F.col("transaction_ts") > F.col("_cut_ts")) | (
+        (F.col("transaction_ts") == F.col("_cut_ts"))
+        & (F.col("_cut_id").isNull() | (F.col("transaction_id") >= F.col("_cut_id"))))
+    return (ml.crossJoin(F.broadcast(cutoff))
+            .withColumn("split", F.when(at_or_after, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
+            .drop("_cut_ts", "_cut_id"))
 
 
 def validation_window(ml: DataFrame, q: float = 0.8, accuracy: int = 10000) -> DataFrame:
