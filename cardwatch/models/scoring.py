@@ -5,7 +5,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch import schemas
 from cardwatch.functions import parse_date, parse_iso_instant
 from cardwatch.operators.requests import validate_requests
 

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwatch import schemas
-from cardwatch.functions import (
-    parse_date,
-    parse_decimal,
-    parse_event_time,
-    parse_integer,
-    parse_iso_instant,
-)
+from cardwatch.functions import parse_iso_instant
 from cardwatch.operators.layers import canonical_fields, in_range
 
 # Reason codes of refused events; they are data and keep their original spelling.

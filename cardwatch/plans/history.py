@@ -6,7 +6,6 @@ the same operators the load jobs use.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.functions import age_years, day_of_week, haversine_km, hour_of, is_night
 from cardwatch.operators import layers, quality, reports

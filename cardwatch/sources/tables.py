@@ -1,7 +1,6 @@
 """Parquet tables: one named table per folder entry, and layer writes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.operators.layers import event_date
 
