@@ -45,9 +45,10 @@ def evaluate(scored: DataFrame, score: str = "fraud_score", label: str = "is_fra
     when its denominator is 0."""
     c = _counts(scored, score, label, threshold)
     auc = roc_auc_parts(scored, score, label)
+    c = c.select("*", *[auc.select(x).scalar().alias(x) for x in ("u2", "pos", "neg")])
     tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
     f1_defined = (tp + fn > 0) & (tp + fp > 0) & (tp > 0)
-    return c.crossJoin(auc).select(
+    return c.select(
         ratio_half_up(tp, tp + fn, 4).alias("recall"),
         ratio_half_up(tp, tp + fp, 4).alias("precision"),
         F.when(f1_defined, ratio_half_up(F.lit(2) * tp, F.lit(2) * tp + fp + fn, 4)).alias("f1"),

@@ -225,10 +225,10 @@ def encode_events(holdout: DataFrame, offset: int = 0, limit=None,
     label, names or address. The id travels as an attribute.
     """
     rid = F.col("row_id").try_cast("decimal(38,0)")
-    lo = holdout.agg(F.min(rid).alias("_lo"))
-    taken = holdout.crossJoin(F.broadcast(lo)).where(rid >= F.col("_lo") + F.lit(offset))
+    lo = holdout.agg(F.min(rid)).scalar()
+    taken = holdout.where(rid >= lo + F.lit(offset))
     if limit is not None:
-        taken = taken.where(rid <= F.col("_lo") + F.lit(offset + limit - 1))
+        taken = taken.where(rid <= lo + F.lit(offset + limit - 1))
     fields = [F.col(f).alias(f) for f in schemas.REQUIRED_EVENT_FIELDS]
     payload = F.to_json(F.struct(*fields, F.lit(published_at).alias("published_at")),
                         {"ignoreNullFields": "false"})

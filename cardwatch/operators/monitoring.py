@@ -61,10 +61,10 @@ def origin_summary(view: DataFrame) -> DataFrame:
 
 def duplicate_audit(stream: DataFrame, view: DataFrame) -> DataFrame:
     """Stream rows, their distinct ids, and stream rows in the view."""
-    table = stream.agg(F.count(F.lit(1)).alias("table_rows"),
-                       F.count_distinct("transaction_id").alias("distinct_ids"))
-    in_view = view.agg(F.count_if(F.col("origin") == "stream").alias("view_rows"))
-    return table.crossJoin(in_view)
+    in_view = view.agg(F.count_if(F.col("origin") == "stream")).scalar()
+    return stream.agg(F.count(F.lit(1)).alias("table_rows"),
+                      F.count_distinct("transaction_id").alias("distinct_ids"),
+                      in_view.alias("view_rows"))
 
 
 def _since(df: DataFrame, now, minutes: int) -> DataFrame:
@@ -105,10 +105,10 @@ def throughput_per_minute(stream: DataFrame, now, minutes: int = 30) -> DataFram
 def stream_health(stream: DataFrame, errors: DataFrame, now, minutes: int = 5) -> DataFrame:
     """Recent valid events, recent errors, and the last arrival ever."""
     cut = _at(now) - F.make_dt_interval(mins=F.lit(minutes))
-    valid = stream.agg(F.count_if(F.col("processed_at") >= cut).alias("recent_valid"),
-                       F.max("processed_at").alias("last_arrival"))
-    bad = errors.agg(F.count_if(F.col("processed_at") >= cut).alias("recent_errors"))
-    return valid.crossJoin(bad).select("recent_valid", "recent_errors", "last_arrival")
+    bad = errors.agg(F.count_if(F.col("processed_at") >= cut)).scalar()
+    return stream.agg(F.count_if(F.col("processed_at") >= cut).alias("recent_valid"),
+                      bad.alias("recent_errors"),
+                      F.max("processed_at").alias("last_arrival"))
 
 
 def latest_arrivals(stream: DataFrame, now, zone: str = SAO_PAULO, k: int = 10,

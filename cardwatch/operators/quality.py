@@ -136,11 +136,10 @@ def order_audit(raw: DataFrame, bucket_count: int = 4096) -> DataFrame:
     """
     lines = raw.select(F.col("row_id").try_cast("decimal(38,0)").alias("rid"),
                        F.col("trans_date_trans_time").alias("t"))
-    bounds = lines.agg(F.min("rid").alias("lo"), F.max("rid").alias("hi"))
-    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(bucket_count)), F.lit(1))
-    bucketed = (lines.crossJoin(F.broadcast(bounds))
-                .withColumn("bucket", F.floor((F.col("rid") - F.col("lo")) / width))
-                .drop("lo", "hi"))
+    lo = lines.agg(F.min("rid")).scalar()
+    hi = lines.agg(F.max("rid")).scalar()
+    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(bucket_count)), F.lit(1))
+    bucketed = lines.withColumn("bucket", F.floor((F.col("rid") - lo) / width))
     in_bucket = Window.partitionBy("bucket").orderBy("rid")
     with_prev = bucketed.withColumn("prev_t", F.lag("t").over(in_bucket)) \
                         .withColumn("is_first", F.row_number().over(in_bucket) == 1)

@@ -56,23 +56,21 @@ def sequential_split(ml: DataFrame, eval_fraction: float = 0.2) -> DataFrame:
     rows = keys.agg(F.count(F.lit(1))).scalar()
     held = F.greatest(F.floor(rows * F.lit(str(eval_fraction)).cast("decimal(10,6)")), F.lit(1))
     ranked = preceding_total(keys, order, out="_pos")
-    cutoff = ranked.where(F.col("_pos") == rows - held).select(
-        F.col("transaction_ts").alias("_cut_ts"), F.col("transaction_id").alias("_cut_id"))
-    at_or_after = (F.col("transaction_ts") > F.col("_cut_ts")) | (
-        (F.col("transaction_ts") == F.col("_cut_ts"))
-        & (F.col("_cut_id").isNull() | (F.col("transaction_id") >= F.col("_cut_id"))))
-    return (ml.crossJoin(F.broadcast(cutoff))
-            .withColumn("split", F.when(at_or_after, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
-            .drop("_cut_ts", "_cut_id"))
+    first_held = ranked.where(F.col("_pos") == rows - held)
+    cut_ts = first_held.select("transaction_ts").scalar()
+    cut_id = first_held.select("transaction_id").scalar()
+    at_or_after = (F.col("transaction_ts") > cut_ts) | (
+        (F.col("transaction_ts") == cut_ts) & (cut_id.isNull() | (F.col("transaction_id") >= cut_id)))
+    return ml.withColumn("split", F.when(at_or_after, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
 
 
 def validation_window(ml: DataFrame, q: float = 0.8, accuracy: int = 10000) -> DataFrame:
     """Rows at or after an approximate q-quantile of event time, plus the cutoff.
 
-    The cutoff is a one-row aggregate, broadcast to the theta join.
+    The cutoff is a scalar subquery: computed once, then a plain filter.
     """
-    cut = ml.agg(F.percentile_approx("transaction_ts", q, accuracy).alias("cutoff"))
-    return (ml.join(F.broadcast(cut), F.col("transaction_ts") >= F.col("cutoff"), "inner"))
+    cut = ml.agg(F.percentile_approx("transaction_ts", q, accuracy)).scalar()
+    return ml.where(F.col("transaction_ts") >= cut).withColumn("cutoff", cut)
 
 
 def balanced_sample(df: DataFrame, n: int = 25, label: str = "is_fraud") -> DataFrame:
