@@ -1,8 +1,7 @@
 """Blocked Bloom filters: a key's bits all lie in one 64-bit word.
 
-The number of words is fixed, so a filter has the same size whatever it holds:
-more keys only let more false positives through, and whoever uses a filter
-checks its hits exactly. Filters are built and probed with column functions;
+The number of words is chosen beforehand, so a filter never outgrows its size:
+more keys only let more false positives through. Filters are built and probed with column functions;
 ``may_hold`` probes the same filter from numpy.
 """
 
@@ -12,41 +11,42 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words in a filter (2 MB), and bits set for each key.
+#: Power of two of a filter's words unless told otherwise (2 MB), and bits set for each key.
 WORD_BITS, PROBES = 18, 3
 
 
-def word_of(key: Column) -> Column:
+def word_of(key: Column, word_bits: int = WORD_BITS) -> Column:
     """Index of the word that holds the bits of a 64-bit hash."""
-    return key.bitwiseAND((1 << WORD_BITS) - 1).cast("int")
+    return key.bitwiseAND((1 << word_bits) - 1).cast("int")
 
 
-def bits_of(key: Column) -> Column:
+def bits_of(key: Column, word_bits: int = WORD_BITS) -> Column:
     """The bits of a 64-bit hash within its word."""
     bits = F.lit(0).cast("long")
     for k in range(PROBES):
-        place = F.shiftrightunsigned(key, WORD_BITS + 6 * k).bitwiseAND(63).cast("int")
+        place = F.shiftrightunsigned(key, word_bits + 6 * k).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     return bits
 
 
-def filter_words(keys: DataFrame, key: str) -> DataFrame:
+def filter_words(keys: DataFrame, key: str, word_bits: int = WORD_BITS) -> DataFrame:
     """(word, bits) of the words in use for the hashes in column ``key``."""
-    return keys.where(F.col(key).isNotNull()).groupBy(word_of(F.col(key)).alias("word")).agg(
-        F.bit_or(bits_of(F.col(key))).alias("bits"))
+    return keys.where(F.col(key).isNotNull()).groupBy(word_of(F.col(key), word_bits).alias("word")).agg(
+        F.bit_or(bits_of(F.col(key), word_bits)).alias("bits"))
 
 
-def as_array(words: DataFrame) -> np.ndarray:
+def as_array(words: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
     """A filter as one array of fixed size, to be sent to the workers."""
     table = words.toArrow()
-    out = np.zeros(1 << WORD_BITS, dtype=np.uint64)
+    out = np.zeros(1 << word_bits, dtype=np.uint64)
     out[table["word"].to_numpy()] = table["bits"].to_numpy().astype(np.int64).view(np.uint64)
     return out
 
 
 def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which unsigned 64-bit ``keys`` the filter may hold."""
+    word_bits = len(words).bit_length() - 1
     bits = np.zeros(len(keys), dtype=np.uint64)
     for k in range(PROBES):
-        bits |= np.uint64(1) << ((keys >> np.uint64(WORD_BITS + 6 * k)) & np.uint64(63))
-    return words[keys & np.uint64((1 << WORD_BITS) - 1)] & bits == bits
+        bits |= np.uint64(1) << ((keys >> np.uint64(word_bits + 6 * k)) & np.uint64(63))
+    return words[keys & np.uint64((1 << word_bits) - 1)] & bits == bits

@@ -16,7 +16,7 @@ def new_file(folder: str, suffix: str) -> Iterator[tuple[str, NativeFile]]:
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    with store.open_output_stream(f"{path}/{name}") as out:
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
         yield f"{folder}/{name}", out
 
 
