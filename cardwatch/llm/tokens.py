@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,8 +24,8 @@ PRE_TOKEN = re.compile(f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^{
                        f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 #: Anything beyond Latin script.
 FOREIGN = re.compile("[^\\x00-ɏ]")
-#: Pre-tokens that a worker remembers (about 80 MB).
-REMEMBERED = 400_000
+#: Pre-tokens that a worker gathers before it forgets those not seen lately (at most about 200 MB in all).
+REMEMBERED = 500_000
 
 
 def tokenizer_text(path: str | None = None) -> str:
@@ -54,11 +55,15 @@ class Encoder(dict):
                          and not known.get("normalizer") and known["model"]["type"] == "BPE" and not known["model"].get("dropout"))
         self.special = [x["content"] for x in known.get("added_tokens") or []]
         self.letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
-        ids = np.array([x.id for x in tokens], dtype="<u4").tobytes()
+        ids = self.older.get(part)
+        if ids is None:
+            tokens = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))
+            ids = struct.pack(f"<{len(tokens)}I", *[x.id for x in tokens])
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[part] = ids
         return ids
