@@ -2,8 +2,8 @@
 
 Reports round half away from zero on the exact value. Doubles cannot
 hold 175.955 exactly, so counts are rounded with integer arithmetic and
-money is summed and averaged as decimals; only a non-finite amount makes
-a result fall back to the double (infinite) value.
+money is summed and averaged as decimals; only an amount that no decimal
+holds (infinite, or 1e28 and more) makes a result fall back to doubles.
 """
 
 from pyspark.sql import Column
@@ -44,8 +44,10 @@ def percent(part, whole, places: int) -> Column:
     return ratio_half_up(part, whole, places, scale=100)
 
 
-def _finite(c: Column) -> Column:
-    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+def _exact_or_double(c: Column, exact: Column, as_double: Column, places: int) -> Column:
+    """The decimal result if every amount fits a decimal, else the rounded double one."""
+    all_fit = F.count(c.try_cast(MONEY)) == F.count(c)
+    return F.when(all_fit, F.coalesce(exact, F.round(as_double, places))).otherwise(F.round(as_double, places))
 
 
 def money_sum(c, places: int = 2) -> Column:
@@ -53,8 +55,8 @@ def money_sum(c, places: int = 2) -> Column:
     amount is."""
     c = _as_column(c)
     as_double = F.sum(c)
-    exact = F.round(F.sum(c.try_cast(MONEY)), places).cast("double")
-    return F.when(_finite(as_double), exact).otherwise(as_double)
+    exact = F.round(F.try_sum(c.try_cast(MONEY)), places).cast("double")
+    return _exact_or_double(c, exact, as_double, places)
 
 
 def money_avg(c, places: int = 2) -> Column:
@@ -62,8 +64,8 @@ def money_avg(c, places: int = 2) -> Column:
     rows; infinite if any amount is."""
     c = _as_column(c)
     as_double = F.avg(c)
-    exact = F.round(F.avg(c.try_cast(MONEY)), places).cast("double")
-    return F.when(_finite(as_double), exact).otherwise(as_double)
+    exact = F.round(F.try_avg(c.try_cast(MONEY)), places).cast("double")
+    return _exact_or_double(c, exact, as_double, places)
 
 
 def mean_half_up(c, places: int) -> Column:

@@ -39,7 +39,7 @@ def clock_skew(bronze: DataFrame) -> DataFrame:
     """
     ts = parse_event_time(F.col("trans_date_trans_time"))
     epoch = parse_integer(F.col("unix_time"))
-    gap = ((F.unix_micros(ts) - epoch * F.lit(1_000_000)) / F.lit(86_400_000_000.0)).alias("gap_days")
+    gap = ((F.unix_micros(ts) / F.lit(1e6) - epoch.cast("double")) / F.lit(86_400.0)).alias("gap_days")
     gaps = bronze.select(gap).where(F.col("gap_days").isNotNull())
     return gaps.agg(
         F.count(F.lit(1)).alias("rows"),

@@ -75,7 +75,7 @@ def write_ml_input(spark: SparkSession, silver_df: DataFrame, path: str) -> Data
 
 def write_cube(spark: SparkSession, silver_df: DataFrame, path: str) -> DataFrame:
     """Fraud cube written as the gold table (a small aggregate: one file)."""
-    reports.fraud_cube(silver_df).coalesce(1).write.mode("overwrite").parquet(path)
+    reports.fraud_cube(silver_df).repartition(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

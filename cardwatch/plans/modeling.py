@@ -2,13 +2,15 @@
 
 Models are trained on the model input derived from ``txn_raw``: the last
 20% by time is held out. Queries that only use a model load it from a
-registry in the shared folder, training it once per input folder.
+registry in the shared folder, training it once for the same history rows.
 """
 
 import hashlib
 import os
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,26 +45,35 @@ def _train_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == sampling.SPLIT_TRAIN)
 
 
+def stored_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split computed once and read back, for training and scoring that pass over it many times."""
+    path = run_dir(spark, "split")
+    split_of(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def model_root(spark: SparkSession, folder: str) -> str:
-    """Registry folder for models trained on the tables in ``folder``."""
-    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "cardwatch", "models", key)
+    """Registry folder for models trained on the history rows now in ``folder``; other rows, another folder."""
+    raw = read_table(spark, folder, "txn_raw", spread=False)
+    rows, content = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+    return os.path.join(shared_dir(spark), "cardwatch", "models", hashlib.sha1(f"{rows} {content}".encode()).hexdigest()[:16])
+
+
+def train(spark: SparkSession, root: str, split: DataFrame, name: str, version: str = "v1"):
+    """Fit ``name`` on the training rows and save it; returns (model, version, path)."""
+    started = datetime.now(timezone.utc)
+    model = fit_boosted(split) if name == BOOSTED else fit_logistic(split)
+    return model, version, registry.save_model(spark, model, root, name, version, trained_at=started)
 
 
 def trained_model(spark: SparkSession, folder: str, name: str = BOOSTED, version: str = "v1"):
-    """(model, version, path) of ``name`` for this input, trained on first use."""
+    """(model, version, path) of ``name`` for these history rows, trained on first use."""
     root = model_root(spark, folder)
     try:
-        v, path = registry.resolve(spark, root, name, version)
-        from pyspark.ml import PipelineModel
-        return PipelineModel.load(path), v, path
-    except Exception:
-        pass
-    split = split_of(spark, folder)
-    started = datetime.now(timezone.utc)
-    model = fit_boosted(split) if name == BOOSTED else fit_logistic(split)
-    path = registry.save_model(spark, model, root, name, version, trained_at=started)
-    return model, version, path
+        found, path = registry.resolve(spark, root, name, version)
+    except (LookupError, AnalysisException):  # not registered, or no registry yet
+        return train(spark, root, stored_split(spark, folder), name, version)
+    return PipelineModel.load(path), found, path
 
 
 def requests_checked(spark, folder):
@@ -112,8 +123,9 @@ def ids_selected(spark, folder):
 
 
 def _eval_scores(spark, folder, name):
-    model, _, _ = trained_model(spark, folder, name)
-    return fraud_score(model, _eval_rows(split_of(spark, folder))).select("transaction_id", "is_fraud", "fraud_score")
+    split = stored_split(spark, folder)
+    model, _, _ = train(spark, model_root(spark, folder), split, name)
+    return fraud_score(model, _eval_rows(split)).select("transaction_id", "is_fraud", "fraud_score")
 
 
 def logistic_scores(spark, folder):
@@ -162,12 +174,15 @@ def roundtrip(spark, folder):
     by_version, _ = registry.load_model(spark, root, BOOSTED, "v1")
     newest, _ = registry.load_model(spark, root, BOOSTED)
     rows = _eval_rows(split_of(spark, folder))
-    before = fraud_score(model, rows).select("transaction_id", F.col("fraud_score").alias("score_before"))
-    after = fraud_score(by_version, rows).select("transaction_id", F.col("fraud_score").alias("score_after"))
-    latest = fraud_score(newest, rows).select("transaction_id", F.col("fraud_score").alias("_latest"))
-    joined = before.join(after, "transaction_id").join(latest, "transaction_id")
-    return joined.where(F.col("score_after").eqNullSafe(F.col("_latest"))).select(
-        "transaction_id", "score_before", "score_after")
+    return compare_scores(rows, model, by_version, newest)
+
+
+def compare_scores(rows: DataFrame, model, by_version, newest) -> DataFrame:
+    """Scores of each row by the model in memory and as loaded; NULL where the two loaded ones differ."""
+    for name, scorer in [("score_before", model), ("_version", by_version), ("_newest", newest)]:
+        rows = fraud_score(scorer, rows).withColumnRenamed("fraud_score", name)
+    same = F.col("_version").eqNullSafe(F.col("_newest"))
+    return rows.select("transaction_id", "score_before", F.when(same, F.col("_version")).alias("score_after"))
 
 
 def importance(spark, folder):

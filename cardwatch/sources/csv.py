@@ -23,5 +23,6 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool = True) -> Data
           .option("escape", '"')
           .option("mode", "PERMISSIVE")
           .csv(path))
+    encoded = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     return df.select(*schemas.RAW_COLUMNS,
-                     F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"))
+                     F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name"))

@@ -1,18 +1,19 @@
 """Drop bus redeliveries before any cleaning: the one stateful step.
 
-A delivery is dropped when a kept delivery with the same key arrived
-less than the horizon earlier; otherwise it is kept, even if the key was
-seen long ago. The key is the transaction id attribute, else the message
-id. Only the delivery clock matters, so an event years old is never
+A delivery is dropped when one already kept has the same key and arrived
+less than the horizon away from it, before or after; otherwise it is kept,
+however late it turns up. The key is the transaction id attribute, else the
+message id. Only the delivery clock matters, so an event years old is never
 dropped for lateness.
 
-Spark's ``dropDuplicatesWithinWatermark`` keeps a key until the watermark
-passes, so whether a repeat two hours later survives would depend on
-micro-batch boundaries. The rule here is exact whatever the batching:
-state per key holds the last kept delivery time and expires one horizon
-after it.
+State per key holds the delivery times kept so far. There is no watermark:
+Spark would discard rows behind it before this step sees them, and a file
+that arrives late would lose its deliveries. State is forgotten when its key
+has been quiet for ``REMEMBERED`` of wall-clock time; a repeat after that is
+kept once more rather than lost.
 """
 
+from bisect import bisect_left, insort
 from datetime import timedelta
 
 import numpy as np
@@ -25,6 +26,8 @@ from cardwatch import schemas
 from cardwatch.operators.events import attribute
 
 DEFAULT_HORIZON = timedelta(minutes=10)
+#: How long a key's kept deliveries are remembered after its last one.
+REMEMBERED = timedelta(days=7)
 _ORDER = ["delivered_at", "message_id", "publish_time"]
 
 
@@ -32,9 +35,16 @@ def dedup_key() -> F.Column:
     return F.coalesce(attribute("transaction_id"), F.col("message_id"))
 
 
+def _near(kept: list, t: int, step: int) -> bool:
+    """Whether a time in the sorted list lies less than ``step`` from ``t``."""
+    at = bisect_left(kept, t)
+    return (at < len(kept) and kept[at] - t < step) or (at > 0 and t - kept[at - 1] < step)
+
+
 def _keep_first_in_horizon(horizon: timedelta):
-    step = int(horizon.total_seconds() * 1_000_000_000)
-    step_ms = step // 1_000_000
+    step = horizon // timedelta(microseconds=1)
+    forget = REMEMBERED // timedelta(microseconds=1)
+    quiet_ms = REMEMBERED // timedelta(milliseconds=1)
 
     def keep(key, frames, state):
         if state.hasTimedOut:
@@ -42,26 +52,18 @@ def _keep_first_in_horizon(horizon: timedelta):
             return
         frames = list(frames)
         rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        last = pd.Timestamp(state.get[0]).value if state.exists else None
-        if len(rows) == 1:
-            t = pd.Timestamp(rows["delivered_at"].iat[0]).value
-            kept = last is None or t - last >= step
-            if kept:
-                last = t
-            out = rows if kept else rows.iloc[0:0]
-        else:
+        if len(rows) > 1:
             rows = rows.sort_values(_ORDER, kind="mergesort")
-            times = rows["delivered_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
-            mask = np.zeros(len(rows), dtype=bool)
-            for i, t in enumerate(times):
-                if last is None or t - last >= step:
-                    mask[i] = True
-                    last = int(t)
-            out = rows[mask]
-        state.update((pd.Timestamp(last).to_pydatetime(),))
-        state.setTimeoutTimestamp(last // 1_000_000 + step_ms)
-        if len(out):
-            yield out.drop(columns=["_key"])
+        kept = list(state.get[0]) if state.exists else []
+        mask = np.zeros(len(rows), dtype=bool)
+        for i, t in enumerate(rows["delivered_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()):
+            if not _near(kept, t, step):
+                mask[i] = True
+                insort(kept, t)
+        state.update(([t for t in kept if t >= kept[-1] - forget],))
+        state.setTimeoutDuration(quiet_ms)
+        if mask.any():
+            yield rows[mask].drop(columns=["_key"])
 
     return keep
 
@@ -72,16 +74,17 @@ def dedup_redeliveries(deliveries: DataFrame, horizon: timedelta = DEFAULT_HORIZ
     Attributes travel through the stateful step as JSON text and are
     parsed back, so the Python side only sees flat columns.
     """
-    seconds = int(horizon.total_seconds())
+    # State that timed out is dropped with the next batch of data; otherwise a
+    # drained stream would go on running empty batches to look for it.
+    deliveries.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     flat = (deliveries
             .withColumn("_key", dedup_key())
-            .withColumn("attributes", F.to_json("attributes"))
-            .withWatermark("delivered_at", f"{seconds} seconds"))
+            .withColumn("attributes", F.to_json("attributes")))
     out_schema = ("message_id string, publish_time timestamp, delivered_at timestamp, "
                   "attributes string, payload binary")
     kept = flat.groupBy("_key").applyInPandasWithState(
-        _keep_first_in_horizon(horizon), out_schema, "last_kept timestamp", "append",
-        GroupStateTimeout.EventTimeTimeout)
+        _keep_first_in_horizon(horizon), out_schema, "kept array<bigint>", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)
     attr_type = schemas.BUS_SCHEMA["attributes"].dataType
     return kept.withColumn("attributes", F.from_json("attributes", attr_type)) \
         .select(*schemas.BUS_SCHEMA.fieldNames())

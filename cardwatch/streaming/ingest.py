@@ -12,7 +12,6 @@ state live in the checkpoint, so a restart resumes where it stopped and
 """
 
 import os
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.operators import events
+from cardwatch.session import configure
 from cardwatch.sources.bus import read_messages
 from cardwatch.streaming.dedup import DEFAULT_HORIZON, dedup_redeliveries
 
@@ -74,40 +74,18 @@ def batch_writer(lake: str):
     return write
 
 
-@contextmanager
-def expiry_with_data(spark: SparkSession):
-    """Start a stream whose dedup state expires with the next data batch.
-
-    A query copies the session settings when it starts, so this applies to
-    the query started inside the block only. Without it, a drained stream
-    runs one more batch just to call the dedup function for every key whose
-    state timed out; with it, that work rides on the next batch of data.
-    Expiry never changes which deliveries are kept.
-    """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 def start_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str,
                  horizon=DEFAULT_HORIZON, max_files_per_trigger: int = None,
                  available_now: bool = True, processing_time: str = None):
     """Start the ingest query; returns the running StreamingQuery."""
+    configure(spark)
     kept = dedup_redeliveries(read_messages(spark, source, max_files_per_trigger), horizon)
     writer = kept.writeStream.foreachBatch(batch_writer(lake)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with expiry_with_data(spark):
-        return writer.start()
+    return writer.start()
 
 
 def run_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str, **options) -> None:

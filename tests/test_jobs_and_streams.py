@@ -95,6 +95,20 @@ def test_redelivery_rule_counts_from_the_kept_delivery(spark):
     assert _kept(spark, source) == ["m1", "m3", "m4", "m5"]
 
 
+def test_a_late_file_loses_nothing(spark):
+    source, out = os.path.join(_scratch(), "capture"), _scratch()
+    files = [[_delivery(1, 100, key="k1")], [_delivery(2, 101, key="k2")],
+             [_delivery(3, 50, key="k3"), _delivery(4, 102, key="k4"), _delivery(5, 95, key="k1"), _delivery(6, 90, key="k1")]]
+    for rows in files:
+        _capture(spark, rows, source)
+        q = (dedup_redeliveries(read_messages(spark, source)).writeStream.format("parquet")
+             .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
+             .start(os.path.join(out, "data")))
+        q.awaitTermination()
+    kept = sorted(r["message_id"] for r in spark.read.parquet(os.path.join(out, "data")).collect())
+    assert kept == ["m1", "m2", "m3", "m4", "m6"]
+
+
 def test_dedup_state_survives_a_restart(spark):
     source = os.path.join(_scratch(), "capture")
     out = _scratch()
