@@ -122,3 +122,21 @@ def latest_arrivals(stream: DataFrame, now, zone: str = SAO_PAULO, k: int = 10,
                     F.date_format("transaction_ts", "dd/MM/yyyy HH:mm").alias("bought_at"),
                     "category", F.round("amount", 2).alias("amount"), "merchant_name",
                     "customer_state", "message_id"))
+
+
+def replay_reconciliation(replayed: DataFrame, stream: DataFrame, refused: DataFrame) -> DataFrame:
+    """For every line of a replayed file: was its transaction stored, refused, or lost?
+
+    Ids match as exact text. A NULL or empty id matches nothing and is
+    'missing'; a transaction that was refused first and accepted later is
+    'stored'.
+    """
+    named = F.col("transaction_id") != ""
+    arrived = stream.where(named).groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("stored"), F.min("processed_at").alias("first_arrival"))
+    errors = refused.where(named).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("refused"))
+    stored, rejected = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("stored", "refused"))
+    return (replayed.select("row_id", F.col("trans_num").alias("transaction_id"))
+            .join(arrived, "transaction_id", "left").join(errors, "transaction_id", "left")
+            .select("row_id", "transaction_id", stored.alias("stored"), rejected.alias("refused"), "first_arrival",
+                    F.when(stored > 0, "stored").when(rejected > 0, "refused").otherwise("missing").alias("status")))

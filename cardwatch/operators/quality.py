@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardwatch import schemas
 from cardwatch.functions import age_years, parse_event_time, parse_integer, round_half_up
 from cardwatch.operators.reports import rate_pct
+from cardwatch.session import shared_dir
 
 # History ends where the holdout begins; a silver row at or after it is a leak.
 DEFAULT_HOLDOUT_START = datetime(2025, 4, 1, tzinfo=timezone.utc)
@@ -125,29 +126,24 @@ def age_formula_check(silver_df: DataFrame) -> DataFrame:
     return expression_diff(silver_df, age_years("transaction_ts", "customer_dob"), age_from_text())
 
 
-def order_audit(raw: DataFrame, bucket_count: int = 4096) -> DataFrame:
+def order_audit(raw: DataFrame) -> DataFrame:
     """Lines whose time text sorts before the previous line's, by numeric row id.
 
-    The previous line is found without a global window: ids are cut into
-    at most ``bucket_count`` contiguous ranges (a bucket holds at most its
-    width in distinct ids); a window inside each range finds in-range
-    predecessors, and a small window over per-range last lines links each
-    range to the nearest earlier non-empty one.
+    The previous line is found without a global window: lines are cut into
+    ranges of about equal row counts, whatever gaps the ids have; a window
+    inside each range finds in-range predecessors, and a small window over
+    per-range last lines links each range to the one before. The ranged lines
+    are checkpointed, so that a lost task cannot cut the ranges anew.
     """
-    lines = raw.select(F.col("row_id").try_cast("decimal(38,0)").alias("rid"),
-                       F.col("trans_date_trans_time").alias("t"))
-    lo = lines.agg(F.min("rid")).scalar()
-    hi = lines.agg(F.max("rid")).scalar()
-    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(bucket_count)), F.lit(1))
-    bucketed = lines.withColumn("bucket", F.floor((F.col("rid") - lo) / width))
-    in_bucket = Window.partitionBy("bucket").orderBy("rid")
-    with_prev = bucketed.withColumn("prev_t", F.lag("t").over(in_bucket)) \
-                        .withColumn("is_first", F.row_number().over(in_bucket) == 1)
-    last_of_bucket = (bucketed.groupBy("bucket")
-                      .agg(F.max_by("t", "rid").alias("last_t"))
-                      .withColumn("carry_t", F.lag("last_t").over(Window.orderBy("bucket")))
-                      .select("bucket", "carry_t"))
-    linked = with_prev.join(last_of_bucket, "bucket", "left") \
+    shared_dir(raw.sparkSession)
+    lines = (raw.select(F.col("row_id").try_cast("decimal(38,0)").alias("rid"), F.col("trans_date_trans_time").alias("t"))
+             .repartitionByRange("rid").withColumn("range", F.spark_partition_id()).checkpoint(eager=True))
+    in_range = Window.partitionBy("range").orderBy("rid")
+    with_prev = lines.withColumn("prev_t", F.lag("t").over(in_range)) \
+                     .withColumn("is_first", F.row_number().over(in_range) == 1)
+    carried = (lines.groupBy("range").agg(F.max_by("t", "rid").alias("last_t"))
+               .select("range", F.lag("last_t").over(Window.orderBy("range")).alias("carry_t")))
+    linked = with_prev.join(carried, "range", "left") \
         .withColumn("prev_t", F.when(F.col("is_first"), F.col("carry_t")).otherwise(F.col("prev_t")))
     return linked.agg(
         F.count(F.lit(1)).alias("rows"),

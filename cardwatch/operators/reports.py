@@ -93,3 +93,22 @@ def class_profile(silver_df: DataFrame) -> DataFrame:
                  mean_half_up("city_pop", 0).alias("avg_city_pop"),
                  mean_half_up(F.hour("transaction_ts"), 2).alias("avg_hour"))
             .orderBy("is_fraud"))
+
+
+def all_reports(silver_df: DataFrame, cube: DataFrame) -> DataFrame:
+    """Every fraud report in one table: report, item, transactions, frauds and fraud rate.
+
+    Rates are ratios of sums. A NULL category or state is an item of its own.
+    """
+    def per(name: str, column: str) -> DataFrame:
+        return (cube.groupBy(F.col(column).cast("string").alias("item"))
+                .agg(F.sum("transactions").alias("transactions"), F.sum("frauds").alias("frauds"))
+                .select(F.lit(name).alias("report"), "item", "transactions", "frauds"))
+
+    def listed(name: str, report: DataFrame, item: str) -> DataFrame:
+        return report.select(F.lit(name).alias("report"), F.col(item).alias("item"), "transactions", "frauds")
+
+    rows = (listed("night_vs_day", night_vs_day(cube), "period")
+            .unionByName(listed("amount_bands", amount_bands(silver_df), "band"))
+            .unionByName(per("category", "category")).unionByName(per("hour", "hour")).unionByName(per("state", "customer_state")))
+    return rows.withColumn("fraud_rate_pct", rate_pct(F.col("frauds"), F.col("transactions"), 4))

@@ -64,6 +64,11 @@ def silver_job(spark, folder):
     return result.table
 
 
+def reports_job(spark, folder):
+    """All fraud reports, made from silver and the cube as stored."""
+    return jobs.history_reports(spark, bronze_of(spark, folder), run_dir(spark, "reports"))
+
+
 def night_and_day(spark, folder):
     return reports.night_vs_day(reports.fraud_cube(silver_of(spark, folder)))
 

@@ -79,6 +79,14 @@ def write_cube(spark: SparkSession, silver_df: DataFrame, path: str) -> DataFram
     return spark.read.parquet(path)
 
 
+def history_reports(spark: SparkSession, bronze: DataFrame, lake: str) -> DataFrame:
+    """Store silver and the cube once, then write all fraud reports from the stored tables."""
+    silver = build_silver(spark, bronze, f"{lake}/silver").table
+    cube = write_cube(spark, silver, f"{lake}/fraud_cube")
+    reports.all_reports(silver, cube).repartition(1).write.mode("overwrite").parquet(f"{lake}/reports")
+    return spark.read.parquet(f"{lake}/reports")
+
+
 def batch_refresh(spark: SparkSession, csv_path: str, manifest: DataFrame, now: datetime,
                   lake: str, multiline: bool = True) -> DataFrame:
     """Raw files -> bronze -> silver -> model input and cube.

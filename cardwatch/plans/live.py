@@ -7,6 +7,7 @@ session's shared folder, and the monitoring queries read them back with
 """
 
 import os
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from cardwatch.session import configure, run_dir
 from cardwatch.sources.bus import read_capture, read_messages
 from cardwatch.sources.tables import read_table
 from cardwatch.streaming import ingest
-from cardwatch.streaming.dedup import dedup_redeliveries
+from cardwatch.streaming.dedup import read_kept, start_dedup
 
 SEAM_START = datetime(2025, 3, 31, 23, 0, 0, tzinfo=timezone.utc)
 SEAM_END = datetime(2025, 4, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -35,17 +36,13 @@ def latest_delivery(spark: SparkSession, folder: str):
     return read_capture(spark, capture_path(folder)).agg(F.max("delivered_at")).scalar()
 
 
-def kept_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the stateful dedup as a stream over the capture; returns the kept deliveries."""
+def kept_deliveries(spark: SparkSession, folder: str, capture: str = "bus_messages") -> DataFrame:
+    """Run the dedup as a stream over a capture; returns the kept deliveries with their dedup_key."""
     configure(spark)
     out = run_dir(spark, "kept_deliveries")
-    kept = dedup_redeliveries(read_messages(spark, capture_path(folder)))
-    writer = (kept.writeStream.format("parquet")
-              .option("checkpointLocation", os.path.join(out, "_checkpoint"))
-              .trigger(availableNow=True))
-    query = writer.start(os.path.join(out, "data"))
-    query.awaitTermination()
-    return spark.read.schema(schemas.BUS_SCHEMA).parquet(os.path.join(out, "data"))
+    data = os.path.join(out, "data")
+    start_dedup(read_messages(spark, capture_path(folder, capture)), data, os.path.join(out, "_checkpoint")).awaitTermination()
+    return read_kept(spark, data)
 
 
 def ingested_lake(spark: SparkSession, folder: str) -> str:
@@ -76,7 +73,12 @@ def holdout_as_messages(spark, folder):
 
 
 def kept(spark, folder):
-    return kept_deliveries(spark, folder)
+    return kept_deliveries(spark, folder).select(*schemas.BUS_SCHEMA.fieldNames())
+
+
+def kept_of_retries(spark, folder):
+    """Keys and times of the deliveries kept from a capture of heavy redelivery."""
+    return kept_deliveries(spark, folder, "bus_retries").select("dedup_key", "delivered_at")
 
 
 def parsed(spark, folder):
@@ -168,3 +170,23 @@ def health(spark, folder):
 
 def newest(spark, folder):
     return monitoring.latest_arrivals(stream_table(spark, folder), latest_delivery(spark, folder))
+
+
+def reconciled(spark, folder):
+    """Each line of the replayed file with what became of it in the ingest."""
+    lake = ingested_lake(spark, folder)
+    return monitoring.replay_reconciliation(read_table(spark, folder, "holdout_raw"), ingest.read_stream_table(spark, lake),
+                                            ingest.read_dead_letters(spark, lake))
+
+
+def speed(spark, folder):
+    """Events per second of one ingest of the whole capture into empty tables."""
+    begin = time.monotonic()
+    lake = ingested_lake(spark, folder)
+    seconds = time.monotonic() - begin
+    rows = F.count(F.lit(1))
+    events_read = read_capture(spark, capture_path(folder)).agg(rows).scalar()
+    stored, refusals = (x.agg(rows).scalar() for x in (ingest.read_stream_table(spark, lake), ingest.read_dead_letters(spark, lake)))
+    return (spark.range(1).select(events_read.alias("events"), stored.alias("stored"), refusals.alias("dead_letters"))
+            .select("*", (F.col("events") - F.col("stored") - F.col("dead_letters")).alias("dropped"),
+                    F.lit(seconds).alias("seconds"), (F.col("events") / F.lit(seconds)).alias("events_per_second")))

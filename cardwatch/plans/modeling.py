@@ -54,7 +54,7 @@ def stored_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_root(spark: SparkSession, folder: str) -> str:
     """Registry folder for models trained on the history rows now in ``folder``; other rows, another folder."""
-    raw = read_table(spark, folder, "txn_raw", spread=False)
+    raw = read_table(spark, folder, "txn_raw")
     rows, content = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
     return os.path.join(shared_dir(spark), "cardwatch", "models", hashlib.sha1(f"{rows} {content}".encode()).hexdigest()[:16])
 

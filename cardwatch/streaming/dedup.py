@@ -6,85 +6,100 @@ however late it turns up. The key is the transaction id attribute, else the
 message id. Only the delivery clock matters, so an event years old is never
 dropped for lateness.
 
-State per key holds the delivery times kept so far. There is no watermark:
-Spark would discard rows behind it before this step sees them, and a file
-that arrives late would lose its deliveries. State is forgotten when its key
-has been quiet for ``REMEMBERED`` of wall-clock time; a repeat after that is
-kept once more rather than lost.
+What was kept is remembered in a table of keys and delivery times,
+partitioned by delivery day and micro-batch. A batch reads only the days it
+touches, and only what earlier batches wrote, so a retried batch decides as
+it did the first time.
 """
 
-from bisect import bisect_left, insort
 from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schemas
 from cardwatch.operators.events import attribute
 
 DEFAULT_HORIZON = timedelta(minutes=10)
-#: How long a key's kept deliveries are remembered after its last one.
-REMEMBERED = timedelta(days=7)
-_ORDER = ["delivered_at", "message_id", "publish_time"]
+#: What a batch needs to know of the deliveries kept before it.
+KEPT_STORED = "dedup_key string, delivered_at timestamp, delivered_date date, batch_id bigint"
+_PARTITIONS = ["delivered_date", "batch_id"]
 
 
 def dedup_key() -> F.Column:
     return F.coalesce(attribute("transaction_id"), F.col("message_id"))
 
 
-def _near(kept: list, t: int, step: int) -> bool:
-    """Whether a time in the sorted list lies less than ``step`` from ``t``."""
-    at = bisect_left(kept, t)
-    return (at < len(kept) and kept[at] - t < step) or (at > 0 and t - kept[at - 1] < step)
+def _spaced(times: F.Column, step: int) -> F.Column:
+    """Of ascending times, the first and then each one at least ``step`` after the last one taken."""
+    def take(taken, t):
+        last = F.get(taken, F.size(taken) - 1)
+        return F.when(F.coalesce(t - last >= step, F.lit(True)), F.concat(taken, F.array(t))).otherwise(taken)
+    return F.aggregate(times, F.array().cast("array<bigint>"), take)
 
 
-def _keep_first_in_horizon(horizon: timedelta):
-    step = horizon // timedelta(microseconds=1)
-    forget = REMEMBERED // timedelta(microseconds=1)
-    quiet_ms = REMEMBERED // timedelta(milliseconds=1)
-
-    def keep(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(frames)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values(_ORDER, kind="mergesort")
-        kept = list(state.get[0]) if state.exists else []
-        mask = np.zeros(len(rows), dtype=bool)
-        for i, t in enumerate(rows["delivered_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()):
-            if not _near(kept, t, step):
-                mask[i] = True
-                insort(kept, t)
-        state.update(([t for t in kept if t >= kept[-1] - forget],))
-        state.setTimeoutDuration(quiet_ms)
-        if mask.any():
-            yield rows[mask].drop(columns=["_key"])
-
-    return keep
-
-
-def dedup_redeliveries(deliveries: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
-    """Kept deliveries of a streaming DataFrame, columns unchanged.
-
-    Attributes travel through the stateful step as JSON text and are
-    parsed back, so the Python side only sees flat columns.
+def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
+    """Deliveries to keep, with their ``dedup_key``, given those kept before (dedup_key, delivered_at).
+
+    Payloads are shuffled once, to leave one delivery for each key and instant.
+    All else works on keys and times. Kept deliveries of a key lie at least one
+    horizon apart, so a horizon-wide slot of time holds one at most and even a
+    key with very many deliveries meets at most three of them in the join.
+    Deliveries without a key share one; those without a time share one instant.
     """
-    # State that timed out is dropped with the next batch of data; otherwise a
-    # drained stream would go on running empty batches to look for it.
-    deliveries.sparkSession.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    flat = (deliveries
-            .withColumn("_key", dedup_key())
-            .withColumn("attributes", F.to_json("attributes")))
-    out_schema = ("message_id string, publish_time timestamp, delivered_at timestamp, "
-                  "attributes string, payload binary")
-    kept = flat.groupBy("_key").applyInPandasWithState(
-        _keep_first_in_horizon(horizon), out_schema, "kept array<bigint>", "append",
-        GroupStateTimeout.ProcessingTimeTimeout)
-    attr_type = schemas.BUS_SCHEMA["attributes"].dataType
-    return kept.withColumn("attributes", F.from_json("attributes", attr_type)) \
-        .select(*schemas.BUS_SCHEMA.fieldNames())
+    step = horizon // timedelta(microseconds=1)
+    at, slot = F.coalesce(F.unix_micros("delivered_at"), F.lit(0)), F.expr(f"_at div {step}")
+    keyed = deliveries.withColumn("dedup_key", dedup_key()).withColumn("_key", F.coalesce("dedup_key", F.lit(""))).withColumn("_at", at)
+    same_instant = Window.partitionBy("_key", "_at").orderBy("message_id", "publish_time")
+    first = keyed.withColumn("_copy", F.row_number().over(same_instant)).where("_copy = 1").drop("_copy")
+
+    before = (kept_before.select(F.coalesce("dedup_key", F.lit("")).alias("_key"), at.alias("_at"))
+              .select("_key", F.col("_at").alias("_before"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")))
+    times = keyed.select("_key", "_at").distinct().withColumn("_slot", slot).alias("t")
+    new = times.join(before.alias("b"), F.expr(f"t._key = b._key AND t._slot = b._slot AND abs(t._at - b._before) < {step}"), "left_anti")
+
+    # Deliveries on both sides of a quiet horizon cannot affect each other.
+    by_time = Window.partitionBy("_key").orderBy("_at")
+    bursts = (new.withColumn("_quiet", F.coalesce(F.col("_at") - F.lag("_at").over(by_time) >= step, F.lit(True)))
+              .withColumn("_burst", F.count_if("_quiet").over(by_time)))
+    kept = (bursts.groupBy("_key", "_burst").agg(F.array_sort(F.collect_list("_at")).alias("_times"))
+            .select("_key", F.explode(_spaced(F.col("_times"), step)).alias("_at")))
+    return first.join(kept, ["_key", "_at"], "left_semi").drop("_key", "_at")
+
+
+def create_kept_table(spark: SparkSession, path: str) -> None:
+    """Create the table of kept deliveries empty if absent."""
+    spark.createDataFrame([], KEPT_STORED).write.mode("append").partitionBy(*_PARTITIONS).parquet(path)
+
+
+def new_deliveries(batch: DataFrame, batch_id: int, path: str, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
+    """Deliveries of a micro-batch to keep, given what earlier batches stored at ``path``."""
+    first, last = batch.agg(F.min("delivered_at"), F.max("delivered_at")).first()
+    near = F.col("delivered_date").between(*[
+        F.to_date(F.lit(t).cast("timestamp") + F.lit(by)) for t, by in ((first, -horizon), (last, horizon))])
+    before = batch.sparkSession.read.schema(KEPT_STORED).parquet(path).where(near & (F.col("batch_id") < batch_id))
+    return dedup_redeliveries(batch, before, horizon)
+
+
+def store_kept(kept: DataFrame, batch_id: int, path: str) -> None:
+    """Store kept deliveries as those of this batch, in place of what a failed attempt left."""
+    (kept.withColumn("delivered_date", F.to_date("delivered_at")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PARTITIONS).parquet(path))
+
+
+def start_dedup(deliveries: DataFrame, path: str, checkpoint: str, horizon: timedelta = DEFAULT_HORIZON) -> StreamingQuery:
+    """Store the kept deliveries of a stream, whole, at ``path``; drain what is there and stop."""
+    create_kept_table(deliveries.sparkSession, path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store_kept(new_deliveries(batch, batch_id, path, horizon), batch_id, path)
+
+    return deliveries.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def read_kept(spark: SparkSession, path: str) -> DataFrame:
+    """Kept deliveries that ``start_dedup`` stored, with their ``dedup_key``."""
+    fields = [*schemas.BUS_SCHEMA.fields, *spark.createDataFrame([], KEPT_STORED).schema.fields]
+    schema = type(schemas.BUS_SCHEMA)(list({x.name: x for x in fields}.values()))
+    return spark.read.schema(schema).parquet(path).drop(*_PARTITIONS)

@@ -1,14 +1,14 @@
 """The streaming ingest job: bus deliveries to the stream and dead-letter tables.
 
-read_messages -> dedup_redeliveries (stateful) -> foreachBatch:
-classify once, route valid rows and refusals, check the sink's NOT NULL
-rules, write both tables and the running counters.
+read_messages -> foreachBatch: drop redeliveries, classify once, route valid
+rows and refusals, check the sink's NOT NULL rules, write both tables, the
+running counters and what the next batches must know of kept deliveries.
 
 Each micro-batch writes into partitions tagged with its batch id and
 replaces exactly those partitions (dynamic overwrite), so a retried batch
-rewrites its own files instead of adding rows twice. Progress and dedup
-state live in the checkpoint, so a restart resumes where it stopped and
-``availableNow`` drains what is there and ends.
+rewrites its own files instead of adding rows twice. Progress lives in the
+checkpoint, so a restart resumes where it stopped and ``availableNow`` drains
+what is there and ends.
 """
 
 import os
@@ -21,15 +21,16 @@ from cardwatch import schemas
 from cardwatch.operators import events
 from cardwatch.session import configure
 from cardwatch.sources.bus import read_messages
-from cardwatch.streaming.dedup import DEFAULT_HORIZON, dedup_redeliveries
+from cardwatch.streaming.dedup import DEFAULT_HORIZON, create_kept_table, new_deliveries, store_kept
 
 STREAM_TABLE = "stream_transactions"
 DEAD_LETTER_TABLE = "dead_letters"
 COUNTER_TABLE = "event_counters"
+KEPT_TABLE = "kept_deliveries"
 
 
 def table_paths(lake: str) -> dict:
-    return {name: os.path.join(lake, name) for name in (STREAM_TABLE, DEAD_LETTER_TABLE, COUNTER_TABLE)}
+    return {name: os.path.join(lake, name) for name in (STREAM_TABLE, DEAD_LETTER_TABLE, COUNTER_TABLE, KEPT_TABLE)}
 
 
 STREAM_STORED = T.StructType(schemas.STREAM_SCHEMA.fields + [
@@ -48,12 +49,12 @@ def _replace_batch(df: DataFrame, path: str, partitions: list) -> None:
        .parquet(path))
 
 
-def batch_writer(lake: str):
-    """The foreachBatch function writing one micro-batch of kept deliveries."""
+def batch_writer(lake: str, horizon=DEFAULT_HORIZON):
+    """The foreachBatch function that dedups and writes one micro-batch of deliveries."""
     paths = table_paths(lake)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = events.classify(batch).persist()
+        classified = events.classify(new_deliveries(batch, batch_id, paths[KEPT_TABLE], horizon)).persist()
         try:
             tag = F.lit(batch_id).cast("bigint")
             valid = (events.accepted_rows(classified)
@@ -68,6 +69,7 @@ def batch_writer(lake: str):
             _replace_batch(valid, paths[STREAM_TABLE], ["event_date", "batch_id"])
             _replace_batch(errors, paths[DEAD_LETTER_TABLE], ["processed_date", "batch_id"])
             _replace_batch(counts, paths[COUNTER_TABLE], ["batch_id"])
+            store_kept(classified.select("dedup_key", "delivered_at"), batch_id, paths[KEPT_TABLE])
         finally:
             classified.unpersist()
 
@@ -79,8 +81,9 @@ def start_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str,
                  available_now: bool = True, processing_time: str = None):
     """Start the ingest query; returns the running StreamingQuery."""
     configure(spark)
-    kept = dedup_redeliveries(read_messages(spark, source, max_files_per_trigger), horizon)
-    writer = kept.writeStream.foreachBatch(batch_writer(lake)).option("checkpointLocation", checkpoint)
+    create_kept_table(spark, table_paths(lake)[KEPT_TABLE])
+    deliveries = read_messages(spark, source, max_files_per_trigger)
+    writer = deliveries.writeStream.foreachBatch(batch_writer(lake, horizon)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -113,7 +116,7 @@ def read_counters(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, lake: str) -> None:
-    """Create the three tables empty, with their fixed schemas, if absent."""
+    """Create the tables empty, with their fixed schemas, if absent."""
     paths = table_paths(lake)
     for name, schema, parts in [
         (STREAM_TABLE, STREAM_STORED, ["event_date", "batch_id"]),
@@ -122,6 +125,7 @@ def create_tables(spark: SparkSession, lake: str) -> None:
     ]:
         empty = spark.createDataFrame([], schema)
         empty.write.mode("append").partitionBy(*parts).parquet(paths[name])
+    create_kept_table(spark, paths[KEPT_TABLE])
 
 
 def expire_dead_letters(spark: SparkSession, lake: str, now, days: int = 30) -> DataFrame:

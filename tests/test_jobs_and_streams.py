@@ -17,7 +17,7 @@ from cardwatch.plans.history import bronze_of
 from cardwatch.sources.csv import read_raw_csv
 from cardwatch.sources.tables import read_layer, read_table, write_layer
 from cardwatch.streaming import ingest
-from cardwatch.streaming.dedup import dedup_redeliveries
+from cardwatch.streaming.dedup import read_kept, start_dedup
 from cardwatch.sources.bus import read_messages
 
 
@@ -80,11 +80,8 @@ def _delivery(i, minutes, key="k1", payload=b"{}"):
 
 def _kept(spark, source):
     out = _scratch()
-    q = (dedup_redeliveries(read_messages(spark, source)).writeStream.format("parquet")
-         .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
-         .start(os.path.join(out, "data")))
-    q.awaitTermination()
-    return sorted(r["message_id"] for r in spark.read.parquet(os.path.join(out, "data")).collect())
+    start_dedup(read_messages(spark, source), os.path.join(out, "data"), os.path.join(out, "ck")).awaitTermination()
+    return sorted(r["message_id"] for r in read_kept(spark, os.path.join(out, "data")).collect())
 
 
 def test_redelivery_rule_counts_from_the_kept_delivery(spark):
@@ -101,11 +98,8 @@ def test_a_late_file_loses_nothing(spark):
              [_delivery(3, 50, key="k3"), _delivery(4, 102, key="k4"), _delivery(5, 95, key="k1"), _delivery(6, 90, key="k1")]]
     for rows in files:
         _capture(spark, rows, source)
-        q = (dedup_redeliveries(read_messages(spark, source)).writeStream.format("parquet")
-             .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
-             .start(os.path.join(out, "data")))
-        q.awaitTermination()
-    kept = sorted(r["message_id"] for r in spark.read.parquet(os.path.join(out, "data")).collect())
+        start_dedup(read_messages(spark, source), os.path.join(out, "data"), os.path.join(out, "ck")).awaitTermination()
+    kept = sorted(r["message_id"] for r in read_kept(spark, os.path.join(out, "data")).collect())
     assert kept == ["m1", "m2", "m3", "m4", "m6"]
 
 
@@ -114,16 +108,13 @@ def test_dedup_state_survives_a_restart(spark):
     out = _scratch()
 
     def run():
-        q = (dedup_redeliveries(read_messages(spark, source)).writeStream.format("parquet")
-             .option("checkpointLocation", os.path.join(out, "ck")).trigger(availableNow=True)
-             .start(os.path.join(out, "data")))
-        q.awaitTermination()
+        start_dedup(read_messages(spark, source), os.path.join(out, "data"), os.path.join(out, "ck")).awaitTermination()
 
     _capture(spark, [_delivery(1, 0), _delivery(2, 30, key="k2")], source)
     run()
     _capture(spark, [_delivery(3, 35), _delivery(4, 36, key="k2"), _delivery(5, 31, key="k3")], source)
     run()
-    kept = sorted(r["message_id"] for r in spark.read.parquet(os.path.join(out, "data")).collect())
+    kept = sorted(r["message_id"] for r in read_kept(spark, os.path.join(out, "data")).collect())
     assert kept == ["m1", "m2", "m3", "m5"]
 
 
