@@ -1,11 +1,12 @@
-"""Score texts with a word-pair language model that fits one filter.
+"""Score texts with a word-pair language model that is kept in a filter.
 
-Counts of words and word pairs are gathered over all training texts. What the
-model needs of them goes into a log-frequency Bloom filter: an n-gram that
-occurs at least 2, 4, 8, ... times is a member once for each of these steps, so
-probing for higher and higher steps until one misses gives its count to within
-a factor of two. The filter is sent to every worker; together with exact counts
-of the most frequent words it yields
+Counts of words and word pairs are gathered over all training texts. All of them
+go into a log-frequency Bloom filter: an n-gram that occurs at least 1, 2, 4, 8,
+... times is a member once for each of these steps, so probing for higher and
+higher steps until one misses gives its count to within a factor of two. The
+filter is sent to every worker. One that would be too large for that is split by
+the n-grams' hashes, and its parts are sent and probed one after another.
+Together with exact counts of the most frequent words it yields
 
     P(word | previous) = w * count(pair) / count(previous) + (1 - w) * P(word)
 
@@ -25,18 +26,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.bloom import as_array, filter_words, may_hold
+from cardwatch.llm.bloom import as_array, bits_of, may_hold, word_of
 from cardwatch.llm.graph import saved
 from cardwatch.llm.words import SPACED, Words, hash_texts, mix
 from cardwatch.session import run_dir
 
-#: Words with exact counts on every worker (16 MB), and the largest filter: 2^25 words of 64 bits (256 MB).
+#: Words with exact counts on every worker (16 MB), and the largest part of the filter: 2^25 words of 64 bits (256 MB).
 FREQUENT, LARGEST = 1 << 20, 25
 #: Filter bits for each member, steps of the counts, and training texts that fit the pair weight, at most about.
 BITS, STEPS, FITTED = 12, 40, 500
 END, BEGIN = np.uint64(0x656E64), np.uint64(0x626567)
 #: Turns an n-gram's hash into its member for each step.
-_STEP = mix(np.arange(1, STEPS + 2, dtype=np.uint64)).view(np.int64)
+_STEP = mix(np.arange(1, STEPS + 1, dtype=np.uint64))
+#: The count that stands for each number of steps reached: 0, 1, then the middle of 2-3, 4-7, ...
+_COUNT = np.concatenate([[0.0, 1.0], 1.4 * 2.0 ** np.arange(1, STEPS)])
+#: Bits of a hash from this one on tell the part of the filter; those below find the place in it.
+_PART = 44
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,25 +63,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Model(NamedTuple):
-    """Totals, sorted hashes and counts of the frequent words, the filter, and the weight of pairs."""
+    """Totals, sorted hashes and counts of the frequent words, folder, size and number of the filter's parts, and the weight of pairs."""
 
     total: int
     distinct: int
     frequent: np.ndarray
     counts: np.ndarray
-    held: np.ndarray
+    folder: str
+    word_bits: int
+    parts: int
     weight: float
 
-    def count_of(self, grams: np.ndarray) -> np.ndarray:
-        """Counts to within a factor of two; 0 for an n-gram seen once or never."""
-        found, at = np.zeros(len(grams)), np.arange(len(grams))
-        for step in range(STEPS):
-            at = at[may_hold(self.held, grams[at] ^ np.uint64(int(_STEP[step]) % (1 << 64)))]
-            if not len(at):
-                break
-            found[at] = 1.4 * 2.0 ** (step + 1)
-        return found
-
     def known(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which tokens are frequent words, and their exact counts (0 for others)."""
         if not len(self.frequent):
@@ -85,22 +82,76 @@ class Model(NamedTuple):
         hit = self.frequent[at] == own
         return hit, np.where(hit, self.counts[at], 0)
 
-    def parts(self, own: np.ndarray, pairs: np.ndarray, begins: np.ndarray, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    def shares(self, own: np.ndarray, begins: np.ndarray, steps: np.ndarray, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The pair's and the word's share of each token's probability; ``seen`` occurrences are taken out."""
         hit, counts = self.known(own)
-        counts[~hit] = self.count_of(own[~hit])
+        counts[~hit] = _COUNT[steps[~hit, 0]]
         before = np.roll(counts, 1)
         before[begins[:-1]] = self.counts[self.frequent == END].sum()
-        pair = np.clip(self.count_of(pairs) - seen, 0, np.maximum(before - seen, 0))
+        pair = np.clip(_COUNT[steps[:, 1]] - seen, 0, np.maximum(before - seen, 0))
         return pair / np.maximum(before - seen, 1), (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
 
 
+def _probe(held: np.ndarray, part: int, parts: int, grams: np.ndarray, steps: np.ndarray) -> None:
+    """Note in ``steps`` how many steps those n-grams reach that belong to this part of the filter."""
+    at = np.flatnonzero((grams >> np.uint64(_PART)) & np.uint64(parts - 1) == part)
+    for step in range(STEPS):
+        at = at[may_hold(held, grams[at] ^ _STEP[step])]
+        if not len(at):
+            break
+        steps[at] = step + 1
+
+
+def _carry(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
+    found = [steps[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["doc_id", "text", "steps"])
+
+
+def _look_up(shared, part: int, use):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, held = shared.value
+        for batch in batches:
+            for begin, end, words in hash_texts(batch.column(1), SPACED):
+                own, pairs, begins = tokens(words)
+                texts = batch.slice(begin, end - begin)
+                steps = np.zeros((len(own), 2), np.uint8)
+                if part:
+                    steps[:] = np.frombuffer(b"".join(texts.column(2).to_pylist()), np.uint8).reshape(-1, 2)
+                _probe(held, part, model.parts, own, steps[:, 0])
+                _probe(held, part, model.parts, pairs, steps[:, 1])
+                yield use(model, texts, own, begins, steps)
+    return run
+
+
+def _looked_up(docs: DataFrame, model: Model, use, schema: str) -> DataFrame:
+    """What ``use`` makes of documents (doc_id, text) and the steps that each token's word and pair reach, with a number for each row.
+
+    Each part of the filter takes a pass over the texts, so that workers and driver hold one part at a time.
+    """
+    spark = docs.sparkSession
+    rows = docs.select("doc_id", "text")
+    for part in range(model.parts):
+        held = as_array(spark.read.parquet(model.folder).where(F.col("part") == part).select("word", "bits"), model.word_bits)
+        shared = spark.sparkContext.broadcast((model, held))
+        last = part == model.parts - 1
+        rows = rows.mapInArrow(_look_up(shared, part, use if last else _carry), schema if last else "doc_id long, text string, steps binary")
+        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()) if last else rows)
+        shared.unpersist()
+    return rows
+
+
+def _ratios(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
+    """How many times the word's share the pair's is, for all tokens of some texts, with each token's own occurrence taken out."""
+    pair, word = model.shares(own, begins, steps, seen=1)
+    return pa.RecordBatch.from_arrays([pa.array([(pair / word).astype(np.float32).tobytes()], pa.binary())], names=["ratios"])
+
+
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Count all words and pairs of texts (text); return the model and the table of words (gram, n)."""
     spark = texts.sparkSession
     path = run_dir(spark, "ngrams")
     (texts.select("text").mapInArrow(_count, "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
-     .where("size = 1 OR n > 1").write.parquet(path))
+     .write.parquet(path))
     grams = spark.read.parquet(path)
     words = grams.where("size = 1").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -108,41 +159,38 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     keys = frequent["gram"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
 
-    steps = F.floor(F.log2("n") + 1e-9).cast("int")
-    members = grams.where("n > 1").select("gram", F.explode(F.slice(F.lit(_STEP[:STEPS].tolist()), 1, steps)).alias("step"))
-    entries = grams.where("n > 1").agg(F.sum(steps)).first()[0] or 1
-    word_bits = min(LARGEST, max(10, (int(entries) * BITS // 64).bit_length()))
-    held = as_array(filter_words(members.select(F.col("gram").bitwiseXOR(F.col("step")).alias("key")), "key", word_bits), word_bits)
-    model = Model(int(total), int(distinct), keys[order], frequent["n"].to_numpy()[order].astype(float), held, 0.0)
-
-    sample = texts.sample(min(1.0, FITTED / max(texts.count(), 1)), seed=1).select("text").toArrow()["text"]
-    shares = [model.parts(*tokens(found), seen=1) for _, _, found in hash_texts(sample, SPACED)]
-    weight = 0.1
-    if shares:
-        pair, word = (np.concatenate(x) for x in zip(*shares, strict=True))
-        for _ in range(30):
-            weight = float(np.clip(np.mean(weight * pair / (weight * pair + (1 - weight) * word)), 1e-4, 0.9))
+    steps = F.floor(F.log2("n") + 1e-9).cast("int") + 1
+    entries = grams.agg(F.sum(steps)).first()[0] or 1
+    size = max(10, (int(entries) * BITS // 64).bit_length())
+    word_bits = min(LARGEST, size)
+    parts = 1 << (size - word_bits)
+    members = grams.select("gram", F.explode(F.slice(F.lit(_STEP.view(np.int64).tolist()), 1, steps)).alias("step"))
+    key, part = F.col("gram").bitwiseXOR(F.col("step")), F.shiftrightunsigned("gram", _PART).bitwiseAND(parts - 1).cast("int")
+    folder = run_dir(spark, "ngram_filter")
+    (members.groupBy(part.alias("part"), word_of(key, word_bits).alias("word")).agg(F.bit_or(bits_of(key, word_bits)).alias("bits"))
+     .write.partitionBy("part").parquet(folder))
+    model = Model(int(total), int(distinct), keys[order], frequent["n"].to_numpy()[order].astype(float), folder, word_bits, parts, 0.1)
+
+    sample = texts.sample(min(1.0, FITTED / max(texts.count(), 1)), seed=1).select(F.lit(None).cast("long").alias("doc_id"), "text")
+    ratios = np.frombuffer(b"".join(x.ratios for x in _looked_up(sample, model, _ratios, "ratios binary").collect()), np.float32)
+    weight = model.weight
+    for _ in range(30 if len(ratios) else 0):
+        weight = float(np.clip(np.mean(weight * ratios / (weight * ratios + (1 - weight)), dtype=float), 1e-4, 0.9))
     return model._replace(weight=weight), words
 
 
-def _score(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        floor = model.total + 0.5 * (model.distinct + 1)
-        for batch in batches:
-            for begin, end, words in hash_texts(batch.column(1), SPACED):
-                own, pairs, begins = tokens(words)
-                hit, counts = model.known(own)
-                pair, word = model.parts(own, pairs, begins)
-                add = lambda values, at=begins[:-1]: np.add.reduceat(values, at)
-                rare = np.concatenate([[0], np.cumsum(~hit)])[begins]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(begin, end - begin), pa.array(np.diff(begins), pa.int64()), pa.array(add(hit.astype(np.int64))),
-                     pa.array(add(np.where(hit, np.log10((counts + 0.5) / floor), 0.0))),
-                     pa.array(add(np.log10(model.weight * pair + (1 - model.weight) * word))),
-                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(own[~hit].view(np.int64)))],
-                    names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-    return run
+def _score(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
+    floor = model.total + 0.5 * (model.distinct + 1)
+    hit, counts = model.known(own)
+    pair, word = model.shares(own, begins, steps)
+    add = lambda values: np.add.reduceat(values, begins[:-1])
+    rare = np.concatenate([[0], np.cumsum(~hit)])[begins]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), pa.array(np.diff(begins), pa.int64()), pa.array(add(hit.astype(np.int64))),
+         pa.array(add(np.where(hit, np.log10((counts + 0.5) / floor), 0.0))),
+         pa.array(add(np.log10(model.weight * pair + (1 - model.weight) * word))),
+         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(own[~hit].view(np.int64)))],
+        names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
 
 def score_texts(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
@@ -152,10 +200,7 @@ def score_texts(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
     training), base_score (words alone, exact counts) and score (the model). A
     NULL or empty text is its end alone. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = saved(docs.select("doc_id", "text").mapInArrow(
-        _score(shared), "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
+    found = _looked_up(docs, model, _score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>")
     n = F.coalesce("n", F.lit(0))
     rare = (found.select("row", F.explode("rare").alias("gram")).join(words, "gram", "left").groupBy("row")
             .agg(F.count("n").alias("more_known"), F.sum(F.log10((n + 0.5) / (model.total + 0.5 * (model.distinct + 1)))).alias("more_score")))
