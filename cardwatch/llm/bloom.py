@@ -43,10 +43,16 @@ def as_array(words: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
     return out
 
 
-def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which unsigned 64-bit ``keys`` the filter may hold."""
-    word_bits = len(words).bit_length() - 1
+def key_bits(keys: np.ndarray, word_bits: int) -> np.ndarray:
+    """The bits of unsigned 64-bit ``keys`` within their words."""
     bits = np.zeros(len(keys), dtype=np.uint64)
     for k in range(PROBES):
         bits |= np.uint64(1) << ((keys >> np.uint64(word_bits + 6 * k)) & np.uint64(63))
+    return bits
+
+
+def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which unsigned 64-bit ``keys`` the filter may hold."""
+    word_bits = len(words).bit_length() - 1
+    bits = key_bits(keys, word_bits)
     return words[keys & np.uint64((1 << word_bits) - 1)] & bits == bits

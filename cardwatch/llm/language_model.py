@@ -10,7 +10,7 @@ Together with exact counts of the most frequent words it yields
 
     P(word | previous) = w * count(pair) / count(previous) + (1 - w) * P(word)
 
-where w is fitted on training texts with each pair's own occurrence taken out.
+where w is fitted on all training texts with each pair's own occurrence taken out.
 
 The plain word score beside it uses exact counts for every word: frequent words
 are looked up in the table that the workers have, the others are joined.
@@ -26,15 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.bloom import as_array, bits_of, may_hold, word_of
+from cardwatch.llm.bloom import key_bits, may_hold
 from cardwatch.llm.graph import saved
 from cardwatch.llm.words import SPACED, Words, hash_texts, mix
 from cardwatch.session import run_dir
 
 #: Words with exact counts on every worker (16 MB), and the largest part of the filter: 2^25 words of 64 bits (256 MB).
 FREQUENT, LARGEST = 1 << 20, 25
-#: Filter bits for each member, steps of the counts, and training texts that fit the pair weight, at most about.
-BITS, STEPS, FITTED = 12, 40, 500
+#: Filter bits for each member, and steps of the counts.
+BITS, STEPS = 12, 40
 END, BEGIN = np.uint64(0x656E64), np.uint64(0x626567)
 #: Turns an n-gram's hash into its member for each step.
 _STEP = mix(np.arange(1, STEPS + 1, dtype=np.uint64))
@@ -42,6 +42,8 @@ _STEP = mix(np.arange(1, STEPS + 1, dtype=np.uint64))
 _COUNT = np.concatenate([[0.0, 1.0], 1.4 * 2.0 ** np.arange(1, STEPS)])
 #: Bits of a hash from this one on tell the part of the filter; those below find the place in it.
 _PART = 44
+#: Power of two of the words in a block, in which the filter is made and fetched (128 KB, or all of a small filter).
+_BLOCK = 14
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,19 +84,57 @@ class Model(NamedTuple):
         hit = self.frequent[at] == own
         return hit, np.where(hit, self.counts[at], 0)
 
-    def shares(self, own: np.ndarray, begins: np.ndarray, steps: np.ndarray, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
+
+class Tokens(NamedTuple):
+    """Tokens of some texts: hashes, where texts begin, which are frequent words, exact counts of those, and the steps that word and pair reach."""
+
+    own: np.ndarray
+    begins: np.ndarray
+    hit: np.ndarray
+    counts: np.ndarray
+    steps: np.ndarray
+
+    def shares(self, model: Model, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The pair's and the word's share of each token's probability; ``seen`` occurrences are taken out."""
-        hit, counts = self.known(own)
-        counts[~hit] = _COUNT[steps[~hit, 0]]
+        counts = np.where(self.hit, self.counts, _COUNT[self.steps[:, 0]])
         before = np.roll(counts, 1)
-        before[begins[:-1]] = self.counts[self.frequent == END].sum()
-        pair = np.clip(_COUNT[steps[:, 1]] - seen, 0, np.maximum(before - seen, 0))
-        return pair / np.maximum(before - seen, 1), (counts + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+        before[self.begins[:-1]] = model.counts[model.frequent == END].sum()
+        pair = np.clip(_COUNT[self.steps[:, 1]] - seen, 0, np.maximum(before - seen, 0))
+        return pair / np.maximum(before - seen, 1), (counts + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+
+
+def _fill(word_bits: int):
+    """Make the blocks of the filter that members (block, key) belong to."""
+    size = 1 << min(_BLOCK, word_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = {}
+        for batch in batches:
+            own, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
+            order = np.argsort(own, kind="stable")
+            own, keys = own[order], keys[order]
+            words, bits = (keys & np.uint64(size - 1)).astype(np.int64), key_bits(keys, word_bits)
+            cuts = [*np.flatnonzero(np.diff(own, prepend=-1)), len(own)]
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                np.bitwise_or.at(blocks.setdefault(int(own[a]), np.zeros(size, np.uint64)), words[a:b], bits[a:b])
+        for block, held in blocks.items():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([held.tobytes()], pa.binary())], names=["block", "words"])
+    return run
+
 
+def _fetch(spark: SparkSession, model: Model, part: int) -> np.ndarray:
+    """One part of the filter."""
+    table = spark.read.parquet(model.folder).where(F.col("part") == part).select("block", "words").toArrow()
+    size = 1 << min(_BLOCK, model.word_bits)
+    held = np.zeros((1 << model.word_bits) // size * size, np.uint64).reshape(-1, size)
+    for block, words in zip(table["block"], table["words"], strict=True):
+        held[block.as_py() % len(held)] |= np.frombuffer(words.as_buffer(), np.uint64)
+    return held.ravel()
 
-def _probe(held: np.ndarray, part: int, parts: int, grams: np.ndarray, steps: np.ndarray) -> None:
-    """Note in ``steps`` how many steps those n-grams reach that belong to this part of the filter."""
-    at = np.flatnonzero((grams >> np.uint64(_PART)) & np.uint64(parts - 1) == part)
+
+def _probe(held: np.ndarray, mine: np.ndarray, grams: np.ndarray, steps: np.ndarray) -> None:
+    """Note in ``steps`` how many steps the n-grams at ``mine`` reach."""
+    at = np.flatnonzero(mine)
     for step in range(STEPS):
         at = at[may_hold(held, grams[at] ^ _STEP[step])]
         if not len(at):
@@ -102,8 +142,9 @@ def _probe(held: np.ndarray, part: int, parts: int, grams: np.ndarray, steps: np
         steps[at] = step + 1
 
 
-def _carry(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
-    found = [steps[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+def _carry(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
+    """The texts with the steps found so far."""
+    found = [found.steps[a:b].tobytes() for a, b in zip(found.begins[:-1], found.begins[1:], strict=True)]
     return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["doc_id", "text", "steps"])
 
 
@@ -117,9 +158,11 @@ def _look_up(shared, part: int, use):
                 steps = np.zeros((len(own), 2), np.uint8)
                 if part:
                     steps[:] = np.frombuffer(b"".join(texts.column(2).to_pylist()), np.uint8).reshape(-1, 2)
-                _probe(held, part, model.parts, own, steps[:, 0])
-                _probe(held, part, model.parts, pairs, steps[:, 1])
-                yield use(model, texts, own, begins, steps)
+                hit, counts = model.known(own)
+                mine = lambda grams: (grams >> np.uint64(_PART)) & np.uint64(model.parts - 1) == part
+                _probe(held, mine(own) & ~hit, own, steps[:, 0])
+                _probe(held, mine(pairs), pairs, steps[:, 1])
+                yield use(model, texts, Tokens(own, begins, hit, counts, steps))
     return run
 
 
@@ -131,8 +174,7 @@ def _looked_up(docs: DataFrame, model: Model, use, schema: str) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text")
     for part in range(model.parts):
-        held = as_array(spark.read.parquet(model.folder).where(F.col("part") == part).select("word", "bits"), model.word_bits)
-        shared = spark.sparkContext.broadcast((model, held))
+        shared = spark.sparkContext.broadcast((model, _fetch(spark, model, part)))
         last = part == model.parts - 1
         rows = rows.mapInArrow(_look_up(shared, part, use if last else _carry), schema if last else "doc_id long, text string, steps binary")
         rows = saved(rows.withColumn("row", F.monotonically_increasing_id()) if last else rows)
@@ -140,10 +182,41 @@ def _looked_up(docs: DataFrame, model: Model, use, schema: str) -> DataFrame:
     return rows
 
 
-def _ratios(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
-    """How many times the word's share the pair's is, for all tokens of some texts, with each token's own occurrence taken out."""
-    pair, word = model.shares(own, begins, steps, seen=1)
-    return pa.RecordBatch.from_arrays([pa.array([(pair / word).astype(np.float32).tobytes()], pa.binary())], names=["ratios"])
+def _ratios(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
+    """How many times the word's share the pair's is, with each token's own occurrence taken out: values above 0, and the number of zeros."""
+    pair, word = found.shares(model, seen=1)
+    ratios = (pair / word)[pair > 0].astype(np.float32)
+    return pa.RecordBatch.from_arrays([pa.array([ratios.tobytes()], pa.binary()), pa.array([len(pair) - len(ratios)], pa.int64())], names=["ratios", "zeros"])
+
+
+def _slopes(weight: float):
+    """First and negative second derivative, by the weight, of the log probability of tokens (ratios, zeros)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slope = bend = 0.0
+            for ratios, zeros in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                gain = np.frombuffer(ratios.as_buffer(), np.float32).astype(float) - 1
+                gain /= 1 + weight * gain
+                slope += gain.sum() - zeros / (1 - weight)
+                bend += gain @ gain + zeros / (1 - weight) ** 2
+            yield pa.RecordBatch.from_arrays([pa.array([slope]), pa.array([bend])], names=["slope", "bend"])
+    return run
+
+
+def _fitted(ratios: DataFrame) -> float:
+    """The weight of pairs, from 0.0001 to 0.9, that makes all tokens together most probable (0.1 if there are none)."""
+    low, high, weight = 1e-4, 0.9, 0.1
+    for _ in range(30):
+        slope, bend = ratios.select("ratios", "zeros").mapInArrow(_slopes(weight), "slope double, bend double").agg(F.sum("slope"), F.sum("bend")).first()
+        if not bend:
+            break
+        low, high = (weight, high) if slope > 0 else (low, weight)
+        before, weight = weight, weight + slope / bend
+        if not low < weight < high:
+            weight = (low + high) / 2
+        if abs(weight - before) < 1e-5:
+            break
+    return float(weight)
 
 
 def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
@@ -165,24 +238,22 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     word_bits = min(LARGEST, size)
     parts = 1 << (size - word_bits)
     members = grams.select("gram", F.explode(F.slice(F.lit(_STEP.view(np.int64).tolist()), 1, steps)).alias("step"))
-    key, part = F.col("gram").bitwiseXOR(F.col("step")), F.shiftrightunsigned("gram", _PART).bitwiseAND(parts - 1).cast("int")
+    key, part = F.col("gram").bitwiseXOR(F.col("step")), F.shiftrightunsigned("gram", _PART).bitwiseAND(parts - 1)
+    block = min(_BLOCK, word_bits)
+    place = F.shiftleft(part, word_bits - block).bitwiseOR(F.shiftright(key.bitwiseAND((1 << word_bits) - 1), block))
     folder = run_dir(spark, "ngram_filter")
-    (members.groupBy(part.alias("part"), word_of(key, word_bits).alias("word")).agg(F.bit_or(bits_of(key, word_bits)).alias("bits"))
-     .write.partitionBy("part").parquet(folder))
+    (members.select(place.alias("block"), key.alias("key")).repartition("block").mapInArrow(_fill(word_bits), "block long, words binary")
+     .withColumn("part", F.shiftright("block", word_bits - block)).write.partitionBy("part").parquet(folder))
     model = Model(int(total), int(distinct), keys[order], frequent["n"].to_numpy()[order].astype(float), folder, word_bits, parts, 0.1)
 
-    sample = texts.sample(min(1.0, FITTED / max(texts.count(), 1)), seed=1).select(F.lit(None).cast("long").alias("doc_id"), "text")
-    ratios = np.frombuffer(b"".join(x.ratios for x in _looked_up(sample, model, _ratios, "ratios binary").collect()), np.float32)
-    weight = model.weight
-    for _ in range(30 if len(ratios) else 0):
-        weight = float(np.clip(np.mean(weight * ratios / (weight * ratios + (1 - weight)), dtype=float), 1e-4, 0.9))
-    return model._replace(weight=weight), words
+    ratios = _looked_up(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"), model, _ratios, "ratios binary, zeros long")
+    return model._replace(weight=_fitted(ratios)), words
 
 
-def _score(model: Model, batch: pa.RecordBatch, own: np.ndarray, begins: np.ndarray, steps: np.ndarray) -> pa.RecordBatch:
+def _score(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
     floor = model.total + 0.5 * (model.distinct + 1)
-    hit, counts = model.known(own)
-    pair, word = model.shares(own, begins, steps)
+    own, begins, hit, counts, _ = found
+    pair, word = found.shares(model)
     add = lambda values: np.add.reduceat(values, begins[:-1])
     rare = np.concatenate([[0], np.cumsum(~hit)])[begins]
     return pa.RecordBatch.from_arrays(
