@@ -173,7 +173,7 @@ def _edges(shards: DataFrame) -> dict[int, Edges]:
     ends = [tuple(x) for x in shards.groupBy("shard").agg(F.min("path"), F.max("path")).orderBy("shard").collect()]
     shared = [commonprefix([bytes(a[2]), bytes(b[1])]) for a, b in zip(ends, ends[1:])]
     shared = [None, *(x[:len(x) // TURN * TURN] for x in shared), None]
-    return {row[0]: Edges(*pair) for row, pair in zip(ends, zip(shared, shared[1:]), strict=True)}
+    return {row[0]: Edges(*pair) for row, pair in zip(ends, zip(shared, shared[1:]))}
 
 
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
