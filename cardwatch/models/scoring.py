@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch import schemas
 from cardwatch.functions import parse_date, parse_iso_instant
 from cardwatch.operators.requests import validate_requests
 
@@ -43,3 +44,14 @@ def score_requests(model: PipelineModel, requests: DataFrame, version: str) -> D
         "request_id", "transaction_id", "errors",
         F.when(ok, F.round("fraud_score", 6)).alias("fraud_score"),
         F.when(ok, F.lit(version)).alias("model_version"))
+
+
+def score_events(model: PipelineModel, events: DataFrame, version: str) -> DataFrame:
+    """Valid stream rows plus fraud_score (6 places) and model_version.
+
+    Both are NULL for events that the scoring contract refuses although the
+    stream takes them: those with an unknown category or no city population.
+    """
+    scorable = F.coalesce(F.col("category").isin(*schemas.CATEGORIES) & (F.col("city_pop") > 0), F.lit(False))
+    return fraud_score(model, events).withColumns({
+        "fraud_score": F.when(scorable, F.round("fraud_score", 6)), "model_version": F.when(scorable, F.lit(version))})

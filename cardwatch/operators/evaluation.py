@@ -57,6 +57,46 @@ def evaluate(scored: DataFrame, score: str = "fraud_score", label: str = "is_fra
         ratio_half_up(tp + tn, tp + tn + fp + fn, 4).alias("accuracy"))
 
 
+def evaluate_by(scored: DataFrame, group: str, score: str = "fraud_score", label: str = "is_fraud",
+                threshold: float = METRIC_THRESHOLD) -> DataFrame:
+    """The metrics of ``evaluate`` for each value of ``group``, with its ``rows``, ``labelled`` and ``frauds``.
+
+    Rows without a label only count as rows. All groups are ranked in one global
+    order by group and score; what the groups before hold is then taken off.
+    """
+    big, s, y = "decimal(38,0)", F.col(score), F.col(label)
+    per_score = scored.groupBy(group, score).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    ranked = preceding_total(per_score, [F.col(group).asc(), s.asc()], F.col("neg"), out="neg_before")
+    hit = s >= threshold
+    c = (ranked.groupBy(group).agg(
+            F.sum("rows").alias("rows"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_before").alias("offset"),
+            F.sum(F.col("pos").cast(big) * (F.lit(2) * F.col("neg_before") + F.col("neg")).cast(big)).alias("u2"),
+            F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"), F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"))
+         .withColumn("u2", F.col("u2") - F.lit(2) * F.col("pos").cast(big) * F.col("offset").cast(big)))
+    tp, fp, pos, neg = (F.col(x) for x in ("tp", "fp", "pos", "neg"))
+    return c.select(
+        group, "rows", (pos + neg).alias("labelled"), pos.alias("frauds"),
+        ratio_half_up(tp, pos, 4).alias("recall"), ratio_half_up(tp, tp + fp, 4).alias("precision"),
+        F.when(tp > 0, ratio_half_up(F.lit(2) * tp, pos + tp + fp, 4)).alias("f1"),
+        ratio_half_up(F.col("u2"), F.lit(2).cast(big) * pos.cast(big) * neg.cast(big), 4).alias("roc_auc"),
+        ratio_half_up(tp + neg - fp, pos + neg, 4).alias("accuracy"))
+
+
+def live_report(scored: DataFrame, labels: DataFrame, now) -> DataFrame:
+    """Metrics month by month of transactions scored live, with the labels that have arrived by ``now``.
+
+    ``scored`` has one row per transaction (transaction_id, processed_at,
+    fraud_score), ``labels`` any number (transaction_id, is_fraud, arrived_at):
+    a transaction is a fraud if one label so far says so. Without a label it
+    counts as a transaction and in no metric. Months are those of processed_at, in UTC.
+    """
+    known = (labels.where((F.col("arrived_at") <= now) & F.col("is_fraud").isin(0, 1) & F.col("transaction_id").isNotNull())
+             .groupBy("transaction_id").agg(F.max("is_fraud").alias("is_fraud")))
+    rows = scored.select("transaction_id", "fraud_score", F.trunc("processed_at", "month").alias("month")).join(known, "transaction_id", "left")
+    return evaluate_by(rows, "month").withColumnRenamed("rows", "transactions").orderBy("month")
+
+
 def compare_models(scored_by_name: dict, score: str = "fraud_score", label: str = "is_fraud",
                    threshold: float = METRIC_THRESHOLD) -> DataFrame:
     """One row of metrics per model, ordered by model name."""

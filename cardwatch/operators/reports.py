@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import hour_of
-from cardwatch.functions.arith import mean_half_up, money_avg, money_sum, percent
+from cardwatch.functions.arith import MONEY, money_avg, money_sum, percent
 
 NIGHT_LABEL = "night (22h-3h)"
 DAY_LABEL = "rest of day"
@@ -48,6 +48,37 @@ def fraud_cube(silver_df: DataFrame) -> DataFrame:
                     "total_amount", "fraud_amount", "avg_ticket", "avg_ticket_fraud"))
 
 
+def cube_sums(silver_df: DataFrame) -> DataFrame:
+    """The cube's groups with counts and sums that can be added up: those of two parts of silver make those of both.
+
+    Money is summed as decimals, with the number of amounts that a decimal
+    holds, and as doubles for groups in which one does not fit.
+    """
+    sums = [F.count(F.lit(1)).alias("transactions"), F.count_if(_is_fraud()).alias("frauds")]
+    for name, amount in (("all", F.col("amount")), ("fraud", F.when(_is_fraud(), F.col("amount")))):
+        exact = amount.try_cast(MONEY)
+        sums += [F.count(exact).alias(f"{name}_exact"), F.try_sum(exact).cast(MONEY).alias(f"{name}_money"), F.sum(amount).alias(f"{name}_double")]
+    return silver_df.groupBy("category", hour_of("transaction_ts").alias("hour"), "customer_state").agg(*sums)
+
+
+def cube_from_sums(parts: DataFrame) -> DataFrame:
+    """The fraud cube from the sums of any number of parts, equal to ``fraud_cube`` over all their rows."""
+    keys = ["category", "hour", "customer_state"]
+    total = parts.groupBy(*keys).agg(*[F.try_sum(c).alias(c) if c.endswith("_money") else F.sum(c).alias(c) for c in parts.columns if c not in keys])
+
+    def money(name: str, rows: str, mean: bool):
+        exact, double = F.col(f"{name}_money"), F.col(f"{name}_double")
+        if mean:
+            exact, double = exact / F.col(rows), double / F.col(rows)
+        fits = F.col(f"{name}_exact") == F.col(rows)
+        return F.when(F.col(rows) > 0, F.coalesce(F.when(fits, F.round(exact, 2).cast("double")), F.round(double, 2)))
+
+    return total.select(
+        *keys, "transactions", "frauds", rate_pct(F.col("frauds"), F.col("transactions")).alias("fraud_rate_pct"),
+        money("all", "transactions", False).alias("total_amount"), F.coalesce(money("fraud", "frauds", False), F.lit(0.0)).alias("fraud_amount"),
+        money("all", "transactions", True).alias("avg_ticket"), money("fraud", "frauds", True).alias("avg_ticket_fraud"))
+
+
 def night_vs_day(cube: DataFrame) -> DataFrame:
     """Re-aggregate the cube into night (22h-3h) and the rest: a ratio of
     sums, never a mean of rates. Ordered by rate descending."""

@@ -21,6 +21,7 @@ from cardwatch.sources.bus import read_capture, read_messages
 from cardwatch.sources.tables import read_table
 from cardwatch.streaming import ingest
 from cardwatch.streaming.dedup import read_kept, start_dedup
+from cardwatch.streaming.stored import last_arrival
 
 SEAM_START = datetime(2025, 3, 31, 23, 0, 0, tzinfo=timezone.utc)
 SEAM_END = datetime(2025, 4, 1, 1, 0, 0, tzinfo=timezone.utc)
@@ -150,26 +151,39 @@ def duplicates(spark, folder):
     return monitoring.duplicate_audit(stream, v)
 
 
+def _back(spark, folder, minutes: int):
+    """(now, the time ``minutes`` before it) for look-back reports."""
+    now = latest_delivery(spark, folder)
+    return now, now - F.make_dt_interval(mins=F.lit(minutes))
+
+
 def latency(spark, folder):
-    return monitoring.ingest_latency(stream_table(spark, folder), latest_delivery(spark, folder), 10)
+    now, since = _back(spark, folder, 10)
+    return monitoring.ingest_latency(ingest.read_stream_table(spark, ingested_lake(spark, folder), since), now, 10)
 
 
 def reasons_since_yesterday(spark, folder):
-    return monitoring.errors_by_reason(dead_letter_table(spark, folder), latest_delivery(spark, folder), 1)
+    now = latest_delivery(spark, folder)
+    errors = ingest.read_dead_letters(spark, ingested_lake(spark, folder), F.date_sub(F.to_date(now), 1))
+    return monitoring.errors_by_reason(errors, now, 1)
 
 
 def per_minute(spark, folder):
-    return monitoring.throughput_per_minute(stream_table(spark, folder), latest_delivery(spark, folder), 30)
+    now, since = _back(spark, folder, 30)
+    return monitoring.throughput_per_minute(ingest.read_stream_table(spark, ingested_lake(spark, folder), since), now, 30)
 
 
 def health(spark, folder):
+    """Reads the newest batches only: those of the last minutes and the one with the last arrival."""
     lake = ingested_lake(spark, folder)
-    return monitoring.stream_health(ingest.read_stream_table(spark, lake), ingest.read_dead_letters(spark, lake),
-                                    latest_delivery(spark, folder), 5)
+    now, since = _back(spark, folder, 5)
+    stream = ingest.read_stream_table(spark, lake, F.least(since, last_arrival(spark, lake)))
+    return monitoring.stream_health(stream, ingest.read_dead_letters(spark, lake, F.to_date(since)), now, 5)
 
 
 def newest(spark, folder):
-    return monitoring.latest_arrivals(stream_table(spark, folder), latest_delivery(spark, folder))
+    now, since = _back(spark, folder, 5)
+    return monitoring.latest_arrivals(ingest.read_stream_table(spark, ingested_lake(spark, folder), since), now)
 
 
 def reconciled(spark, folder):

@@ -19,13 +19,15 @@ from cardwatch import schemas
 from cardwatch.models import registry
 from cardwatch.models.features import features, with_features
 from cardwatch.models.inspection import feature_importance, model_weights
-from cardwatch.models.scoring import fraud_score, predict, score_requests
+from cardwatch.models.scoring import fraud_score, predict, score_events, score_requests
 from cardwatch.models.training import fit_boosted, fit_logistic
 from cardwatch.operators import evaluation, sampling
 from cardwatch.operators.requests import validate_requests
 from cardwatch.plans.history import ml_input_of
+from cardwatch.plans.live import capture_path
 from cardwatch.session import configure, run_dir, shared_dir
 from cardwatch.sources.tables import read_table
+from cardwatch.streaming import ingest
 
 BOOSTED = "fraud_boosted"
 LOGISTIC = "fraud_logistic"
@@ -165,6 +167,16 @@ def request_stream_scores(spark, folder):
         "request_id", "transaction_id", "errors", "fraud_score", "model_version")
 
 
+def scored_stream(spark, folder):
+    """Ingest the bus capture and score each valid event with the saved boosted model before it is stored."""
+    configure(spark)
+    model, version, _ = trained_model(spark, folder, BOOSTED)
+    lake = run_dir(spark, "scored_ingest")
+    ingest.create_tables(spark, lake)
+    ingest.run_ingest(spark, capture_path(folder), lake, os.path.join(lake, "_checkpoint"), enrich=lambda rows: score_events(model, rows, version))
+    return ingest.read_stream_table(spark, lake, scores=True)
+
+
 def roundtrip(spark, folder):
     """Save as fraud_boosted/v1, load by name and version and by name alone,
     and score the eval rows with each."""

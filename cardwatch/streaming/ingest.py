@@ -13,7 +13,7 @@ what is there and ends.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,11 @@ from cardwatch.operators import events
 from cardwatch.session import configure
 from cardwatch.sources.bus import read_messages
 from cardwatch.streaming.dedup import DEFAULT_HORIZON, create_kept_table, new_deliveries, store_kept
+from cardwatch.streaming.stored import COUNTER_STORED, COUNTER_TABLE, STREAM_STORED, STREAM_TABLE, read_batches, read_stream_table
+
+__all__ = ["create_tables", "expire_dead_letters", "read_counters", "read_dead_letters", "read_stream_table", "run_ingest", "start_ingest"]
 
-STREAM_TABLE = "stream_transactions"
 DEAD_LETTER_TABLE = "dead_letters"
-COUNTER_TABLE = "event_counters"
 KEPT_TABLE = "kept_deliveries"
 
 
@@ -33,43 +34,45 @@ def table_paths(lake: str) -> dict:
     return {name: os.path.join(lake, name) for name in (STREAM_TABLE, DEAD_LETTER_TABLE, COUNTER_TABLE, KEPT_TABLE)}
 
 
-STREAM_STORED = T.StructType(schemas.STREAM_SCHEMA.fields + [
-    T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())])
 DEAD_LETTER_STORED = T.StructType(schemas.DEAD_LETTER_SCHEMA.fields + [
     T.StructField("processed_date", T.DateType()), T.StructField("batch_id", T.LongType())])
-COUNTER_STORED = T.StructType([
-    T.StructField("valid", T.LongType()), T.StructField("invalid", T.LongType()),
-    T.StructField("batch_id", T.LongType())])
 
 
-def _replace_batch(df: DataFrame, path: str, partitions: list) -> None:
-    (df.write.mode("overwrite")
+def _replace_batch(df: DataFrame, path: str, day: str = None, sort_by: str = None) -> None:
+    """Write the partitions of a micro-batch in place of what a failed attempt left; a day's rows go to one file, or to more if it is large."""
+    laid_out = df.hint("rebalance", day).sortWithinPartitions(day, sort_by) if day else df
+    (laid_out.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions)
+       .partitionBy(*([day] if day else []), "batch_id")
        .parquet(path))
 
 
-def batch_writer(lake: str, horizon=DEFAULT_HORIZON):
-    """The foreachBatch function that dedups and writes one micro-batch of deliveries."""
+def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
+    """The foreachBatch function that dedups and writes one micro-batch of deliveries.
+
+    ``enrich`` may add columns to the valid rows before they are stored. The
+    counts are observed while the rows are written, and written last: a batch
+    that has them is complete.
+    """
     paths = table_paths(lake)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = events.classify(new_deliveries(batch, batch_id, paths[KEPT_TABLE], horizon)).persist()
         try:
             tag = F.lit(batch_id).cast("bigint")
-            valid = (events.accepted_rows(classified)
-                     .withColumn("event_date", F.to_date("transaction_ts"))
-                     .withColumn("batch_id", tag))
-            errors = (events.merge_errors(events.dead_letters(classified), events.sink_rejects(classified))
-                      .withColumn("processed_date", F.to_date("processed_at"))
-                      .withColumn("batch_id", tag))
-            counts = (classified.agg(F.count_if(F.col("reason").isNull()).alias("valid"),
-                                     F.count_if(F.col("reason").isNotNull()).alias("invalid"))
-                      .withColumn("batch_id", tag))
-            _replace_batch(valid, paths[STREAM_TABLE], ["event_date", "batch_id"])
-            _replace_batch(errors, paths[DEAD_LETTER_TABLE], ["processed_date", "batch_id"])
-            _replace_batch(counts, paths[COUNTER_TABLE], ["batch_id"])
+            stored, refused = Observation(), Observation()
+            valid = events.accepted_rows(classified).observe(
+                stored, F.count(F.lit(1)).alias("rows"), F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
+            errors = events.merge_errors(events.dead_letters(classified), events.sink_rejects(classified)).observe(
+                refused, F.count(F.lit(1)).alias("rows"), F.count_if(F.startswith("error_reason", F.lit(events.REASON_SINK))).alias("by_sink"))
+            valid = (enrich(valid) if enrich else valid).withColumn("event_date", F.to_date("transaction_ts")).withColumn("batch_id", tag)
+            errors = errors.withColumn("processed_date", F.to_date("processed_at")).withColumn("batch_id", tag)
+            _replace_batch(valid, paths[STREAM_TABLE], "event_date", "category")
+            _replace_batch(errors, paths[DEAD_LETTER_TABLE], "processed_date", "error_reason")
             store_kept(classified.select("dedup_key", "delivered_at"), batch_id, paths[KEPT_TABLE])
+            good, bad = stored.get, refused.get
+            counts = (good["rows"] + bad["by_sink"], bad["rows"] - bad["by_sink"], good["first"], good["last"], batch_id)
+            _replace_batch(batch.sparkSession.createDataFrame([counts], COUNTER_STORED), paths[COUNTER_TABLE])
         finally:
             classified.unpersist()
 
@@ -78,12 +81,15 @@ def batch_writer(lake: str, horizon=DEFAULT_HORIZON):
 
 def start_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str,
                  horizon=DEFAULT_HORIZON, max_files_per_trigger: int = None,
-                 available_now: bool = True, processing_time: str = None):
-    """Start the ingest query; returns the running StreamingQuery."""
+                 available_now: bool = True, processing_time: str = None, enrich=None):
+    """Start the ingest query; returns the running StreamingQuery.
+
+    ``enrich`` (DataFrame -> DataFrame) may add the score columns to valid rows before they are stored.
+    """
     configure(spark)
     create_kept_table(spark, table_paths(lake)[KEPT_TABLE])
     deliveries = read_messages(spark, source, max_files_per_trigger)
-    writer = deliveries.writeStream.foreachBatch(batch_writer(lake, horizon)).option("checkpointLocation", checkpoint)
+    writer = deliveries.writeStream.foreachBatch(batch_writer(lake, horizon, enrich)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -97,21 +103,17 @@ def run_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str, **o
     query.awaitTermination()
 
 
-def read_stream_table(spark: SparkSession, lake: str) -> DataFrame:
-    """The stream table: one row per kept valid delivery, 16 fixed columns."""
-    return (spark.read.schema(STREAM_STORED).parquet(table_paths(lake)[STREAM_TABLE])
-            .select(*schemas.STREAM_COLUMNS))
-
-
-def read_dead_letters(spark: SparkSession, lake: str) -> DataFrame:
-    return (spark.read.schema(DEAD_LETTER_STORED).parquet(table_paths(lake)[DEAD_LETTER_TABLE])
-            .select(*schemas.DEAD_LETTER_COLUMNS))
+def read_dead_letters(spark: SparkSession, lake: str, since=None) -> DataFrame:
+    """The dead-letter table; with ``since`` (a value or Column), only partitions of that UTC processing date and later."""
+    rows = spark.read.schema(DEAD_LETTER_STORED).parquet(table_paths(lake)[DEAD_LETTER_TABLE])
+    if since is not None:
+        rows = rows.where(F.col("processed_date") >= (since if isinstance(since, F.Column) else F.lit(since).cast("date")))
+    return rows.select(*schemas.DEAD_LETTER_COLUMNS)
 
 
 def read_counters(spark: SparkSession, lake: str) -> DataFrame:
     """Running totals of valid and invalid deliveries over all batches."""
-    per_batch = spark.read.schema(COUNTER_STORED).parquet(table_paths(lake)[COUNTER_TABLE])
-    return per_batch.agg(F.coalesce(F.sum("valid"), F.lit(0)).cast("bigint").alias("valid"),
+    return read_batches(spark, lake).agg(F.coalesce(F.sum("valid"), F.lit(0)).cast("bigint").alias("valid"),
                          F.coalesce(F.sum("invalid"), F.lit(0)).cast("bigint").alias("invalid"))
 
 
