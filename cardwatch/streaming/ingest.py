@@ -13,7 +13,7 @@ what is there and ends.
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,8 +51,7 @@ def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
     """The foreachBatch function that dedups and writes one micro-batch of deliveries.
 
     ``enrich`` may add columns to the valid rows before they are stored. The
-    counts are observed while the rows are written, and written last: a batch
-    that has them is complete.
+    counts follow the rows: a batch that has them has all its rows.
     """
     paths = table_paths(lake)
 
@@ -60,19 +59,19 @@ def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
         classified = events.classify(new_deliveries(batch, batch_id, paths[KEPT_TABLE], horizon)).persist()
         try:
             tag = F.lit(batch_id).cast("bigint")
-            stored, refused = Observation(), Observation()
-            valid = events.accepted_rows(classified).observe(
-                stored, F.count(F.lit(1)).alias("rows"), F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
-            errors = events.merge_errors(events.dead_letters(classified), events.sink_rejects(classified)).observe(
-                refused, F.count(F.lit(1)).alias("rows"), F.count_if(F.startswith("error_reason", F.lit(events.REASON_SINK))).alias("by_sink"))
+            valid = events.accepted_rows(classified)
             valid = (enrich(valid) if enrich else valid).withColumn("event_date", F.to_date("transaction_ts")).withColumn("batch_id", tag)
-            errors = errors.withColumn("processed_date", F.to_date("processed_at")).withColumn("batch_id", tag)
+            errors = (events.merge_errors(events.dead_letters(classified), events.sink_rejects(classified))
+                      .withColumn("processed_date", F.to_date("processed_at")).withColumn("batch_id", tag))
+            good = F.col("reason").isNull()
+            arrival = F.when(good & events.sink_refusal().isNull(), F.col("processed_at"))
+            counts = classified.agg(F.count_if(good).alias("valid"), F.count_if(~good).alias("invalid"),
+                                    F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")).withColumn("batch_id", tag)
             _replace_batch(valid, paths[STREAM_TABLE], "event_date", "category")
             _replace_batch(errors, paths[DEAD_LETTER_TABLE], "processed_date", "error_reason")
+            _replace_batch(counts, paths[COUNTER_TABLE])
+            # Last of all: Spark drops what it persisted once a table changes that it was read from.
             store_kept(classified.select("dedup_key", "delivered_at"), batch_id, paths[KEPT_TABLE])
-            good, bad = stored.get, refused.get
-            counts = (good["rows"] + bad["by_sink"], bad["rows"] - bad["by_sink"], good["first"], good["last"], batch_id)
-            _replace_batch(batch.sparkSession.createDataFrame([counts], COUNTER_STORED), paths[COUNTER_TABLE])
         finally:
             classified.unpersist()
 
