@@ -22,7 +22,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.session import run_dir
+
 WORD = re.compile(r"[^\W\d_]+")
+#: Labelled texts to learn from, about, of which half choose the dictionaries' words and half fit the curve.
+LABELLED = 40_000
 #: Words in the two dictionaries, and labelled texts that fit the curve, at most.
 TOXIC_WORDS, ORDINARY_WORDS, CALIBRATED = 1000, 4000, 20_000
 #: Toxic texts that a marking word must occur in.
@@ -112,7 +116,8 @@ def fit(labelled: DataFrame) -> Model:
     Half of the texts, by a hash of doc_id, choose the dictionaries' words: toxic
     ones by how much more often they occur in toxic texts, ordinary ones by how
     often they occur at all. Of the other half, at most about CALIBRATED texts
-    fit the curve.
+    fit the curve. Repeated rows count as often as they occur. An empty table, or
+    one with a single class, gives a model whose scores are all 0.
     """
     labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"),
                                                          F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
@@ -135,7 +140,7 @@ def fit(labelled: DataFrame) -> Model:
 
 
 def toxicity(text: Column, model: Model) -> Column:
-    """Score of a text column from 0 to 1; NULL and empty texts are scored as texts without words."""
+    """Score of a text column from 0 to 1, the same for equal texts; NULL and empty texts are scored as texts without words."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -154,10 +159,16 @@ def held_out() -> Column:
 
 
 def document_model(spark: SparkSession, folder: str) -> Model:
-    """A model of the labelled documents that are not held out."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out())
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return fit(docs.join(labels, "doc_id"))
+    """A model of labelled documents that are not held out.
+
+    About ``LABELLED`` of them are drawn by a hash of doc_id, all if there are
+    fewer. Their ids are sent to the documents, so no text is shuffled.
+    """
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("drawn")), F.lit(1 << 30)) * F.lit(labels.count()) < LABELLED << 30)
+    path = run_dir(spark, "labelled")
+    spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(F.broadcast(drawn), "doc_id").write.parquet(path)
+    return fit(spark.read.parquet(path))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
