@@ -1,16 +1,21 @@
 """Score texts with a word-pair language model that is kept in a filter.
 
 Counts of words and word pairs are gathered over all training texts. All of them
-go into a log-frequency Bloom filter: an n-gram that occurs at least 1, 2, 4, 8,
-... times is a member once for each of these steps, so probing for higher and
-higher steps until one misses gives its count to within a factor of two. The
-filter is sent to every worker. One that would be too large for that is split by
-the n-grams' hashes, and its parts are sent and probed one after another.
-Together with exact counts of the most frequent words it yields
+go into a log-frequency Bloom filter: an n-gram that occurs at least 1, 2, 3, 4,
+6, 8, 12, ... times is a member once for each of these levels, so probing for
+higher and higher levels until one misses gives its count, rounded down. Together
+with exact counts of the most frequent words it yields
 
     P(word | previous) = w * count(pair) / count(previous) + (1 - w) * P(word)
 
 where w is fitted on all training texts with each pair's own occurrence taken out.
+As pairs are rounded down and the word before them is not, the shares of all
+words after it add up to at most 1, false positives of the filter apart.
+
+The filter is sent to every worker. One that is too large for that is split by
+the n-grams' hashes; then the distinct n-grams of each slice of texts travel to
+the parts that hold them, and their levels come back. Texts are read equally
+often either way.
 
 The plain word score beside it uses exact counts for every word: frequent words
 are looked up in the table that the workers have, the others are joined.
@@ -33,42 +38,47 @@ from cardwatch.session import run_dir
 
 #: Words with exact counts on every worker (16 MB), and the largest part of the filter: 2^25 words of 64 bits (256 MB).
 FREQUENT, LARGEST = 1 << 20, 25
-#: Filter bits for each member, and steps of the counts.
-BITS, STEPS = 12, 40
+#: Filter bits for each member, and levels of the counts.
+BITS, STEPS = 12, 80
 END, BEGIN = np.uint64(0x656E64), np.uint64(0x626567)
-#: Turns an n-gram's hash into its member for each step.
+#: Turns an n-gram's hash into its member for each level.
 _STEP = mix(np.arange(1, STEPS + 1, dtype=np.uint64))
-#: The count that stands for each number of steps reached: 0, 1, then the middle of 2-3, 4-7, ...
-_COUNT = np.concatenate([[0.0, 1.0], 1.4 * 2.0 ** np.arange(1, STEPS)])
+#: The least count of each level, from 0: 0, 1, 2, 3, 4, 6, 8, 12, ...
+_LEAST = np.array([0, 1, *((2 + k % 2) << k // 2 for k in range(STEPS))], dtype=float)
 #: Bits of a hash from this one on tell the part of the filter; those below find the place in it.
 _PART = 44
 #: Power of two of the words in a block, in which the filter is made and fetched (128 KB, or all of a small filter).
 _BLOCK = 14
 
 
-def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text, of each token with the one before, and where texts begin."""
-    begins = words.begins + np.arange(len(words.begins))
-    own = np.insert(words.hashes, words.begins[1:], END)
+def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with an end after each text, and where texts begin."""
+    return np.insert(words.hashes, words.begins[1:], END), words.begins + np.arange(len(words.begins))
+
+
+def pairs_of(own: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Hashes of each token with the one before."""
     before = np.roll(own, 1)
     before[begins[:-1]] = BEGIN
-    return own, mix(mix(before) + own), begins
+    return mix(mix(before) + own)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, words in hash_texts(batch.column(0), SPACED):
-            for size, keys in enumerate(tokens(words)[:2], 1):
+            own, begins = tokens(words)
+            for size, keys in enumerate((own, pairs_of(own, begins)), 1):
                 keys, counts = np.unique(keys, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())],
                                                  names=["size", "gram", "n"])
 
 
 class Model(NamedTuple):
-    """Totals, sorted hashes and counts of the frequent words, folder, size and number of the filter's parts, and the weight of pairs."""
+    """Numbers of tokens, distinct ones and texts, sorted hashes and counts of the frequent words, folder, size and number of the filter's parts, and the weight of pairs."""
 
     total: int
     distinct: int
+    texts: int
     frequent: np.ndarray
     counts: np.ndarray
     folder: str
@@ -86,7 +96,7 @@ class Model(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Tokens of some texts: hashes, where texts begin, which are frequent words, exact counts of those, and the steps that word and pair reach."""
+    """Tokens of some texts: hashes, where texts begin, which are frequent words, exact counts of those, and the levels that word and pair reach."""
 
     own: np.ndarray
     begins: np.ndarray
@@ -95,12 +105,16 @@ class Tokens(NamedTuple):
     steps: np.ndarray
 
     def shares(self, model: Model, seen: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The pair's and the word's share of each token's probability; ``seen`` occurrences are taken out."""
-        counts = np.where(self.hit, self.counts, _COUNT[self.steps[:, 0]])
-        before = np.roll(counts, 1)
-        before[self.begins[:-1]] = model.counts[model.frequent == END].sum()
-        pair = np.clip(_COUNT[self.steps[:, 1]] - seen, 0, np.maximum(before - seen, 0))
-        return pair / np.maximum(before - seen, 1), (counts + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+        """The pair's and the word's share of each token's probability; ``seen`` occurrences are taken out.
+
+        After a word that training never saw, the pair's share is that of the word.
+        """
+        words, pairs = self.steps
+        before = np.roll(np.where(self.hit, self.counts, np.where(words, _LEAST[words + 1] - 1, 0)), 1)
+        before[self.begins[:-1]] = model.texts
+        before = np.maximum(before - seen, 0)
+        word = (np.where(self.hit, self.counts, _LEAST[words]) + 0.5) / (model.total + 0.5 * (model.distinct + 1))
+        return np.where(before, np.clip(_LEAST[pairs] - seen, 0, before) / np.maximum(before, 1), word), word
 
 
 def _fill(word_bits: int):
@@ -122,67 +136,145 @@ def _fill(word_bits: int):
     return run
 
 
-def _fetch(spark: SparkSession, model: Model, part: int) -> np.ndarray:
-    """One part of the filter."""
-    table = spark.read.parquet(model.folder).where(F.col("part") == part).select("block", "words").toArrow()
-    size = 1 << min(_BLOCK, model.word_bits)
-    held = np.zeros((1 << model.word_bits) // size * size, np.uint64).reshape(-1, size)
-    for block, words in zip(table["block"], table["words"], strict=True):
-        held[block.as_py() % len(held)] |= np.frombuffer(words.as_buffer(), np.uint64)
-    return held.ravel()
+class Filter:
+    """A part of the filter, put together from its blocks."""
 
+    def __init__(self, word_bits: int) -> None:
+        self.blocks = np.zeros(1 << word_bits, np.uint64).reshape(-1, 1 << min(_BLOCK, word_bits))
 
-def _probe(held: np.ndarray, mine: np.ndarray, grams: np.ndarray, steps: np.ndarray) -> None:
-    """Note in ``steps`` how many steps the n-grams at ``mine`` reach."""
-    at = np.flatnonzero(mine)
-    for step in range(STEPS):
-        at = at[may_hold(held, grams[at] ^ _STEP[step])]
-        if not len(at):
-            break
-        steps[at] = step + 1
+    def add(self, block: int, words: pa.Buffer) -> None:
+        self.blocks[block % len(self.blocks)] |= np.frombuffer(words, np.uint64)
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """How many levels each n-gram reaches."""
+        held, steps, at = self.blocks.ravel(), np.zeros(len(grams), np.uint8), np.arange(len(grams))
+        for step in range(STEPS):
+            at = at[may_hold(held, grams[at] ^ _STEP[step])]
+            if not len(at):
+                break
+            steps[at] = step + 1
+        return steps
+
+
+def _asked(model: Model, own: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Which tokens are frequent words, their counts, and the n-grams to look up: all other words, then all pairs."""
+    hit, counts = model.known(own)
+    return hit, counts, np.concatenate([own[~hit], pairs_of(own, begins)])
 
 
-def _carry(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
-    """The texts with the steps found so far."""
-    found = [found.steps[a:b].tobytes() for a, b in zip(found.begins[:-1], found.begins[1:], strict=True)]
-    return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())], names=["doc_id", "text", "steps"])
+def _answered(own: np.ndarray, begins: np.ndarray, hit: np.ndarray, counts: np.ndarray, levels: np.ndarray) -> Tokens:
+    steps = np.zeros((2, len(own)), np.uint8)
+    steps[0, ~hit], steps[1] = np.split(levels, [len(levels) - len(own)])
+    return Tokens(own, begins, hit, counts, steps)
 
 
-def _look_up(shared, part: int, use):
+def _look_up(shared, use):
+    """Look all n-grams up in the one filter that every worker has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, held = shared.value
         for batch in batches:
             for begin, end, words in hash_texts(batch.column(1), SPACED):
-                own, pairs, begins = tokens(words)
-                texts = batch.slice(begin, end - begin)
-                steps = np.zeros((len(own), 2), np.uint8)
-                if part:
-                    steps[:] = np.frombuffer(b"".join(texts.column(2).to_pylist()), np.uint8).reshape(-1, 2)
-                hit, counts = model.known(own)
-                mine = lambda grams: (grams >> np.uint64(_PART)) & np.uint64(model.parts - 1) == part
-                _probe(held, mine(own) & ~hit, own, steps[:, 0])
-                _probe(held, mine(pairs), pairs, steps[:, 1])
-                yield use(model, texts, Tokens(own, begins, hit, counts, steps))
+                own, begins = tokens(words)
+                hit, counts, grams = _asked(model, own, begins)
+                yield use(model, batch.column(0).slice(begin, end - begin), _answered(own, begins, hit, counts, held.levels(grams)))
+    return run
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens of each slice of texts, in one row."""
+    for batch in batches:
+        for begin, end, words in hash_texts(batch.column(1), SPACED):
+            own, begins = tokens(words)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0).slice(begin, end - begin).to_pylist()], pa.list_(pa.int64())),
+                                              pa.array([begins.astype(np.int64).tobytes()], pa.binary()), pa.array([own.tobytes()], pa.binary())],
+                                             names=["doc_ids", "begins", "own"])
+
+
+def _by_part(model: Model, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams in order of their parts, where each part begins, and the place of every n-gram among them."""
+    grams, place = np.unique(grams, return_inverse=True)
+    part = (grams >> np.uint64(_PART)) & np.uint64(model.parts - 1)
+    order = np.argsort(part, kind="stable")
+    return grams[order], np.searchsorted(part[order], np.arange(model.parts + 1)), np.argsort(order)[place]
+
+
+def _read_slice(begins: pa.Scalar, own: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(begins.as_buffer(), np.int64)
+
+
+def _ask(shared):
+    """The distinct n-grams of slices (slice, begins, own) for each part of the filter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for number, *tokens_of in zip(*batch.columns, strict=True):
+                grams, cuts, _ = _by_part(model, _asked(model, *_read_slice(*tokens_of))[2])
+                parts = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts, pa.int32()), pa.array([number.as_py()] * len(parts), pa.int64()), pa.array([None] * len(parts), pa.int64()),
+                     pa.array([grams[cuts[k]:cuts[k + 1]].tobytes() for k in parts], pa.binary())], names=["part", "slice", "block", "words"])
+    return run
+
+
+def _answer(word_bits: int):
+    """Levels of the n-grams that slices ask for; the blocks of each part come before its questions."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = now = None
+        for batch in batches:
+            for part, number, block, words in zip(*batch.columns, strict=True):
+                if part != now:
+                    held, now = None, part
+                    held = Filter(word_bits)
+                if block.is_valid:
+                    held.add(block.as_py(), words.as_buffer())
+                else:
+                    levels = held.levels(np.frombuffer(words.as_buffer(), np.uint64))
+                    yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int32()), pa.array([number.as_py()]), pa.array([levels.tobytes()], pa.binary())],
+                                                     names=["part", "slice", "levels"])
+    return run
+
+
+def _use_answers(shared, use):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            for doc_ids, begins, own, answers in zip(*batch.columns, strict=True):
+                own, begins = _read_slice(begins, own)
+                hit, counts, grams = _asked(model, own, begins)
+                levels = np.frombuffer(b"".join(x["levels"] for x in answers.as_py()), np.uint8)
+                yield use(model, doc_ids.values, _answered(own, begins, hit, counts, levels[_by_part(model, grams)[2]]))
     return run
 
 
 def _looked_up(docs: DataFrame, model: Model, use, schema: str) -> DataFrame:
-    """What ``use`` makes of documents (doc_id, text) and the steps that each token's word and pair reach, with a number for each row.
+    """What ``use`` makes of documents (doc_id, text) and the levels that each token's word and pair reach, with a number for each row.
 
-    Each part of the filter takes a pass over the texts, so that workers and driver hold one part at a time.
+    The texts are read once, however many parts the filter has, and no worker
+    holds more than one part at a time.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", "text")
-    for part in range(model.parts):
-        shared = spark.sparkContext.broadcast((model, _fetch(spark, model, part)))
-        last = part == model.parts - 1
-        rows = rows.mapInArrow(_look_up(shared, part, use if last else _carry), schema if last else "doc_id long, text string, steps binary")
-        rows = saved(rows.withColumn("row", F.monotonically_increasing_id()) if last else rows)
-        shared.unpersist()
-    return rows
-
-
-def _ratios(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
+    rows, blocks = docs.select("doc_id", "text"), spark.read.parquet(model.folder).select("part", "block", "words")
+    if model.parts == 1:
+        held = Filter(model.word_bits)
+        for block, words in zip(*blocks.select("block", "words").toArrow().columns, strict=True):
+            held.add(block.as_py(), words.as_buffer())
+        shared = spark.sparkContext.broadcast((model, held))
+        found = rows.mapInArrow(_look_up(shared, use), schema)
+    else:
+        shared = spark.sparkContext.broadcast(model)
+        slices = saved(rows.mapInArrow(_slices, "doc_ids array<long>, begins binary, own binary").withColumn("slice", F.monotonically_increasing_id()))
+        asked = slices.select("slice", "begins", "own").mapInArrow(_ask(shared), "part int, slice long, block long, words binary")
+        answers = (blocks.select("part", F.lit(None).cast("long").alias("slice"), "block", "words").unionByName(asked)
+                   .repartition(2 * model.parts, "part").sortWithinPartitions("part", F.col("slice").asc_nulls_first())
+                   .mapInArrow(_answer(model.word_bits), "part int, slice long, levels binary")
+                   .groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("part", "levels"))).alias("answers")))
+        found = slices.join(answers, "slice").select("doc_ids", "begins", "own", "answers").mapInArrow(_use_answers(shared, use), schema)
+    found = saved(found.withColumn("row", F.monotonically_increasing_id()))
+    shared.unpersist()
+    return found
+
+
+def _ratios(model: Model, doc_ids: pa.Array, found: Tokens) -> pa.RecordBatch:
     """How many times the word's share the pair's is, with each token's own occurrence taken out: values above 0, and the number of zeros."""
     pair, word = found.shares(model, seen=1)
     ratios = (pair / word)[pair > 0].astype(np.float32)
@@ -227,12 +319,17 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
      .write.parquet(path))
     grams = spark.read.parquet(path)
     words = grams.where("size = 1").select("gram", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+                                      F.coalesce(F.sum(F.when(F.col("gram") == int(END), F.col("n"))), F.lit(0))).first()
     frequent = words.orderBy(F.desc("n"), "gram").limit(FREQUENT).toArrow()
     keys = frequent["gram"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
 
-    steps = F.floor(F.log2("n") + 1e-9).cast("int") + 1
+    # Words more frequent than the last one in the table need no place in the filter.
+    least = int(frequent["n"].to_numpy().min(initial=np.iinfo(np.int64).max))
+    grams = grams.where((F.col("size") == 2) | (F.col("n") <= least))
+    half = F.greatest(F.floor(F.log2("n") + 1e-12).cast("int") - 1, F.lit(0))
+    steps = (2 * half + F.call_function("shiftright", F.col("n"), half)).cast("int")
     entries = grams.agg(F.sum(steps)).first()[0] or 1
     size = max(10, (int(entries) * BITS // 64).bit_length())
     word_bits = min(LARGEST, size)
@@ -244,20 +341,20 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame]:
     folder = run_dir(spark, "ngram_filter")
     (members.select(place.alias("block"), key.alias("key")).repartition("block").mapInArrow(_fill(word_bits), "block long, words binary")
      .withColumn("part", F.shiftright("block", word_bits - block)).write.partitionBy("part").parquet(folder))
-    model = Model(int(total), int(distinct), keys[order], frequent["n"].to_numpy()[order].astype(float), folder, word_bits, parts, 0.1)
+    model = Model(int(total), int(distinct), int(ends), keys[order], frequent["n"].to_numpy()[order].astype(float), folder, word_bits, parts, 0.1)
 
     ratios = _looked_up(texts.select(F.lit(None).cast("long").alias("doc_id"), "text"), model, _ratios, "ratios binary, zeros long")
     return model._replace(weight=_fitted(ratios)), words
 
 
-def _score(model: Model, batch: pa.RecordBatch, found: Tokens) -> pa.RecordBatch:
+def _score(model: Model, doc_ids: pa.Array, found: Tokens) -> pa.RecordBatch:
     floor = model.total + 0.5 * (model.distinct + 1)
     own, begins, hit, counts, _ = found
     pair, word = found.shares(model)
     add = lambda values: np.add.reduceat(values, begins[:-1])
     rare = np.concatenate([[0], np.cumsum(~hit)])[begins]
     return pa.RecordBatch.from_arrays(
-        [batch.column(0), pa.array(np.diff(begins), pa.int64()), pa.array(add(hit.astype(np.int64))),
+        [doc_ids, pa.array(np.diff(begins), pa.int64()), pa.array(add(hit.astype(np.int64))),
          pa.array(add(np.where(hit, np.log10((counts + 0.5) / floor), 0.0))),
          pa.array(add(np.log10(model.weight * pair + (1 - model.weight) * word))),
          pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(own[~hit].view(np.int64)))],
