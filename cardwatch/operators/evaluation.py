@@ -57,6 +57,45 @@ def evaluate(scored: DataFrame, score: str = "fraud_score", label: str = "is_fra
         ratio_half_up(tp + tn, tp + tn + fp + fn, 4).alias("accuracy"))
 
 
+def roc_curve(scored: DataFrame, score: str = "fraud_score", label: str = "is_fraud") -> DataFrame:
+    """The ROC curve: for each distinct score, the shares of frauds and of legitimate rows that score at least as high.
+
+    Returns threshold, true_positive_rate and false_positive_rate (NULL where
+    there are no such rows at all), and the transactions, frauds and legitimate
+    rows with exactly that score. Rows without a score have one row, without rates.
+    """
+    y, order = F.col(label), [F.col("threshold").desc_nulls_last()]
+    per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_if(y == 1).alias("frauds"), F.count_if(y == 0).alias("legitimate"))
+    for kind in ("frauds", "legitimate"):
+        per_score = preceding_total(per_score, order, F.col(kind), out=f"{kind}_above")
+    rate = lambda kind: F.when(F.col("threshold").isNotNull(), F.try_divide(
+        (F.col(f"{kind}_above") + F.col(kind)).cast("double"), per_score.agg(F.sum(kind)).scalar().cast("double")))
+    return per_score.select("threshold", rate("frauds").alias("true_positive_rate"), rate("legitimate").alias("false_positive_rate"),
+                            "transactions", "frauds", "legitimate")
+
+
+def decision_bands(curve: DataFrame, block_rate: float = 0.005, review_rate: float = 0.05) -> DataFrame:
+    """Which scores to block, review and approve, so that few legitimate transactions are stopped.
+
+    ``curve`` is what ``roc_curve`` returns. Each band begins at the smallest
+    score whose false positive rate is within its limit; without one, or
+    without legitimate rows, the band has no from_score and is empty. Always
+    three rows: band, from_score, transactions and frauds in the band.
+    """
+    score = F.col("threshold")
+    start = {band: curve.agg(F.min(F.when(F.col("false_positive_rate") <= limit, score))).scalar()
+             for band, limit in (("block", block_rate), ("review", review_rate))}
+    placed = curve.withColumn("band", F.when(score >= start["block"], "block").when(score >= start["review"], "review").otherwise("approve"))
+    total = lambda band, of: F.coalesce(F.sum(F.when(F.col("band") == band, F.col(of))), F.lit(0))
+    sums = placed.agg(*[F.struct(total(band, "transactions").alias("transactions"), total(band, "frauds").alias("frauds")).alias(band)
+                        for band in ("block", "review", "approve")])
+    return sums.select(F.inline(F.array(*[
+        F.struct(F.lit(band).alias("band"), start.get(band, F.lit(None)).cast("double").alias("from_score"),
+                 F.col(band)["transactions"].alias("transactions"), F.col(band)["frauds"].alias("frauds"))
+        for band in ("block", "review", "approve")])))
+
+
 def evaluate_by(scored: DataFrame, group: str, score: str = "fraud_score", label: str = "is_fraud",
                 threshold: float = METRIC_THRESHOLD) -> DataFrame:
     """The metrics of ``evaluate`` for each value of ``group``, with its ``rows``, ``labelled`` and ``frauds``.
