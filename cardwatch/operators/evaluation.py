@@ -230,18 +230,21 @@ def score_parity(a: DataFrame, b: DataFrame, tol: float = 1e-4, label: str = "is
     ids distinct, both classes present, scores finite and within [0, 1].
 
     ``a`` holds transaction_id, the label and ``score``; ``b`` holds
-    transaction_id and ``score``.
+    transaction_id and ``score``. A NULL id matches a NULL id. A row without a
+    partner, or without a score on one side, has no gap, counts as over tolerance
+    and makes the scores invalid.
     """
-    j = (a.select("transaction_id", label, F.col("score").alias("sa"))
-         .join(b.select("transaction_id", F.col("score").alias("sb")), "transaction_id", "inner")
-         .withColumn("gap", F.abs(F.col("sa") - F.col("sb"))))
+    j = (a.select("transaction_id", label, F.col("score").alias("sa")).alias("a")
+         .join(b.select("transaction_id", F.col("score").alias("sb")).alias("b"), F.expr("a.transaction_id <=> b.transaction_id"), "full")
+         .select(F.coalesce("a.transaction_id", "b.transaction_id").alias("transaction_id"), label, "sa", "sb",
+                 F.abs(F.col("sa") - F.col("sb")).alias("gap")))
 
     def valid(c):
-        return (~F.isnan(c)) & c.between(0.0, 1.0)
+        return F.coalesce(~F.isnan(c) & c.between(0.0, 1.0), F.lit(False))
     summary = j.agg(
         F.max("gap").alias("max_gap"),
-        F.count_if(F.col("gap") > tol).alias("over_tolerance"),
-        (F.count_distinct("transaction_id") == F.count(F.lit(1))).alias("ids_distinct"),
+        F.count_if(F.coalesce(F.col("gap") > tol, F.lit(True))).alias("over_tolerance"),
+        (F.count_distinct(F.struct("transaction_id")) == F.count(F.lit(1))).alias("ids_distinct"),
         ((F.count_if(F.col(label) == 0) > 0) & (F.count_if(F.col(label) == 1) > 0)).alias("both_classes"),
         F.coalesce(F.bool_and(valid(F.col("sa")) & valid(F.col("sb"))), F.lit(True)).alias("scores_valid"))
     head = summary.select(F.lit("summary").alias("kind"), F.lit(None).cast("string").alias("transaction_id"),

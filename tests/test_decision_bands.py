@@ -1,8 +1,8 @@
-"""The ROC curve and the bands chosen from it, against counting by hand."""
+"""The ROC curve, the bands chosen from it, and the parity of scores, against counting by hand."""
 
 import pytest
 
-from cardwatch.operators.evaluation import decision_bands, roc_curve
+from cardwatch.operators.evaluation import decision_bands, roc_curve, score_parity
 
 ROWS = [(0.9, 1), (0.9, 0), (0.8, 1), (0.7, 0), (0.7, 0), (0.7, 1), (0.2, None), *[(0.1, 0)] * 17, (None, 1), (None, 0)]
 
@@ -30,3 +30,12 @@ def test_bands_without_legitimate_or_any_rows(spark):
     for rows, approved in (([(0.5, 1), (0.6, 1)], 2), ([], 0)):
         found = {x.band: tuple(x)[1:] for x in decision_bands(curve_of(spark, rows)).collect()}
         assert found == {"block": (None, 0, 0), "review": (None, 0, 0), "approve": (None, approved, approved)}
+
+
+def test_score_parity_reports_rows_without_a_partner(spark):
+    a = spark.createDataFrame([("x", 0, 0.5), ("y", 1, 0.25), ("only a", 1, 0.5), (None, 0, 0.5)], "transaction_id string, is_fraud int, score double")
+    b = spark.createDataFrame([("x", 0.5), ("y", 0.5), ("only b", 0.5), (None, 0.5)], "transaction_id string, score double")
+    summary, *worst = score_parity(a, b).collect()
+    assert (summary.max_gap, summary.over_tolerance, summary.ids_distinct, summary.both_classes, summary.scores_valid) == (0.25, 3, True, True, False)
+    assert worst[0].transaction_id == "y" and {x.transaction_id for x in worst if x.gap is None} == {"only a", "only b"}
+    assert score_parity(a.limit(2), b.limit(2)).first().scores_valid
