@@ -65,9 +65,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     rule = F.struct(F.length(F.concat("rule_host", "rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
                     F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict"))
     longest = possible.join(listed, ["rule_host", "rule_path"]).groupBy("url").agg(F.max(rule).alias("longest"))
-    return pages.drop("rule", "verdict").join(longest, "url", "left").select(
-        *[c for c in pages.columns if c not in ("rule", "verdict")],
-        F.col("longest.rule").alias("rule"), F.coalesce("longest.verdict", F.lit(otherwise)).alias("verdict"))
+    return pages.alias("page").join(longest.alias("fits"), F.expr("page.url = fits.url"), "left").select(
+        *[F.col(f"page.`{c}`") for c in pages.columns if c not in ("rule", "verdict")],
+        F.col("fits.longest.rule").alias("rule"), F.coalesce("fits.longest.verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
