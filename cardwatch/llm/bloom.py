@@ -1,7 +1,7 @@
 """Blocked Bloom filters: a key's bits all lie in one 64-bit word.
 
-The number of words is chosen beforehand, so a filter never outgrows its size:
-more keys only let more false positives through. Filters are built and probed with column functions;
+The number of words follows from the number of keys up to a largest size, which a
+filter never outgrows: beyond it, more keys only let more false positives through. Filters are built and probed with column functions;
 ``may_hold`` probes the same filter from numpy.
 """
 
@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 #: Power of two of a filter's words unless told otherwise (2 MB), and bits set for each key.
 WORD_BITS, PROBES = 18, 3
+#: Bits that a filter should have for each key.
+ROOM = 12
+
+
+def word_bits_for(keys: int, largest: int) -> int:
+    """Power of two of the words that so many keys need: at least ``WORD_BITS``, at most ``largest``."""
+    return min(largest, max(WORD_BITS, (keys * ROOM // 64).bit_length()))
 
 
 def word_of(key: Column, word_bits: int = WORD_BITS) -> Column:

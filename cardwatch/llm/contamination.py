@@ -8,7 +8,7 @@ joined:
    document that holds the window, so the rarest one is prefix enough. Rarity
    is counted over all documents, for shingles of the benchmark only.
 2. A document offers the places where one of those rarest shingles may stand (a
-   Bloom filter of fixed size sorts out the rest), each with the hashes of the
+   Bloom filter of bounded size sorts out the rest), each with the hashes of the
    windows around it that fit into the document.
 3. An equi-join on the shingle pairs places with windows, and the window's own
    offset picks the hash that has to be equal.
@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.bloom import as_array, filter_words, may_hold
+from cardwatch.llm.bloom import as_array, filter_words, may_hold, word_bits_for
 from cardwatch.llm.graph import saved
 from cardwatch.llm.words import ALNUM, Words, hash_texts, mix, windows
 
 SHINGLE = 3
+#: Largest filter that is sent to the workers, as a power of two of its words (128 MB).
+LARGEST = 24
 
 
 def _shingle_keys(words: Words, length: int) -> Words:
@@ -59,6 +61,12 @@ def _item_windows(window: int):
     return run
 
 
+def _filter(shingles: DataFrame) -> np.ndarray:
+    """A filter over the column ``shingle``, of a size to be sent to the workers."""
+    word_bits = word_bits_for(shingles.agg(F.approx_count_distinct("shingle")).first()[0], LARGEST)
+    return as_array(filter_words(shingles, "shingle", word_bits), word_bits)
+
+
 def _count(held, lengths: list[int]):
     """How often each shingle that the filter may hold stands in a slice of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,14 +127,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     parts = saved(items.select(F.col("item_id").cast("string"), "text").mapInArrow(
         _item_windows(window), "item_id string, window long, length long, offset long, shingle long"))
     lengths = sorted(x.length for x in parts.select("length").distinct().collect())
-    held = context.broadcast(as_array(filter_words(parts, "shingle")))
+    held = context.broadcast(_filter(parts))
     times = (docs.select("text").mapInArrow(_count(held, lengths), "shingle long, times long")
              .groupBy("shingle").agg(F.sum("times").alias("times")))
     rarest = saved(parts.select("window", "length", "offset", "shingle").distinct().join(times, "shingle", "left")
                    .groupBy("window", "length")
                    .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "shingle", "offset")).alias("rarest"))
                    .where("rarest.times > 0").select("window", "length", "rarest.shingle", "rarest.offset"))
-    held = context.broadcast(as_array(filter_words(rarest, "shingle")))
+    held = context.broadcast(_filter(rarest))
     offered = saved(docs.select("doc_id", "text").mapInArrow(
         _places(held, lengths),
         "doc_id long, n_words long, places array<struct<length long, at long, shingle long, around array<long>>>"))

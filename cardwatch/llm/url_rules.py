@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.bloom import WORD_BITS, bits_of, filter_words, word_of
+from cardwatch.llm.bloom import bits_of, filter_words, word_bits_for, word_of
 
+#: Largest filter over the rules, as a power of two of its words (32 MB).
+LARGEST = 22
 #: (host, path, verdict)
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -31,10 +33,10 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _filter(rules: DataFrame) -> Column:
-    """The Bloom filter over the rules as an array of fixed size, for use in any query."""
-    words = filter_words(rules.select(F.xxhash64("rule_host", "rule_path").alias("key")), "key")
-    places = rules.sparkSession.range(1 << WORD_BITS).join(words, F.col("id") == F.col("word"), "left")
+def _filter(rules: DataFrame, word_bits: int) -> Column:
+    """The Bloom filter over the rules as an array, for use in any query."""
+    words = filter_words(rules.select(F.xxhash64("rule_host", "rule_path").alias("key")), "key", word_bits)
+    places = rules.sparkSession.range(1 << word_bits).join(words, F.col("id") == F.col("word"), "left")
     return places.agg(F.transform(
         F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x["bits"])).scalar()
 
@@ -51,7 +53,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     """
     listed = (rules.groupBy(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"))
               .agg(F.max("verdict").alias("rule_verdict")))
-    lengths = sorted(x[0] for x in listed.select(F.length("rule_path")).distinct().collect())
+    count, lengths = listed.agg(F.count("*"), F.array_sort(F.collect_set(F.length("rule_path")))).first()
+    word_bits = word_bits_for(count, LARGEST)
     pages = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
     labels = F.split("host", "\\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
@@ -60,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
         host.alias("rule_host"), path.alias("rule_path"), F.xxhash64(host, path).alias("key")))))
     urls = pages.where("host <> ''").select("url", "host", "path").distinct()
     possible = (urls.select("url", F.explode(F.array_distinct(keys)).alias("k")).select("url", "k.*")
-                .withColumn("bits", bits_of(F.col("key")))
-                .where(F.get(_filter(listed), word_of(F.col("key"))).bitwiseAND(F.col("bits")) == F.col("bits")))
+                .withColumn("bits", bits_of(F.col("key"), word_bits))
+                .where(F.get(_filter(listed, word_bits), word_of(F.col("key"), word_bits)).bitwiseAND(F.col("bits")) == F.col("bits")))
     rule = F.struct(F.length(F.concat("rule_host", "rule_path")).alias("length"), F.length("rule_host").alias("host_length"),
                     F.concat("rule_host", "rule_path").alias("rule"), F.col("rule_verdict").alias("verdict"))
     longest = possible.join(listed, ["rule_host", "rule_path"]).groupBy("url").agg(F.max(rule).alias("longest"))

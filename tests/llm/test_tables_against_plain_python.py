@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import contamination, near_duplicates, quality_rules, secrets, url_rules, warc
+from cardwatch.llm import bloom, contamination, near_duplicates, quality_rules, secrets, url_rules, warc
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -146,3 +146,18 @@ def test_url_rules_keep_columns_of_any_name(spark):
     rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
     found = url_rules.judge_urls(pages, rules).first()
     assert (found.longest, found.rule_host, found.fits, found.rule) == (7, "k", 3, "org/")
+
+
+def test_filters_grow_with_their_keys(spark, data_dir, monkeypatch):
+    """Filters of other sizes change no result, and one for many keys still tells them apart."""
+    assert [bloom.word_bits_for(n, 24) for n in (0, 10**6, 10**7, 10**12)] == [18, 18, 21, 24]
+    folder = f"{data_dir}/sf0.001"
+    before = [ordered(query(spark, folder).collect()) for query in (contamination.document_overlap, url_rules.page_verdicts)]
+    monkeypatch.setattr(bloom, "WORD_BITS", 4)
+    assert before == [ordered(query(spark, folder).collect()) for query in (contamination.document_overlap, url_rules.page_verdicts)]
+    keys = spark.range(300_000).select(F.xxhash64("id").alias("key"))
+    size = bloom.word_bits_for(300_000, 24)
+    held = bloom.as_array(bloom.filter_words(keys, "key", size), size)
+    others = spark.range(300_000, 400_000).select(F.xxhash64("id").alias("key"))
+    found = [bloom.may_hold(held, k.toArrow()["key"].to_numpy().view("uint64")).mean() for k in (keys, others)]
+    assert found[0] == 1 and found[1] < 0.05
