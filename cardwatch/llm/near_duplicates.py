@@ -12,9 +12,11 @@ form groups, and the one with the smallest id stays.
    similarity: a pair at the threshold is missed with a chance below ``MISS``.
 2. Equal sets are one node. Nodes that meet under a key, directly or through
    others, form a neighbourhood.
-3. Within a neighbourhood, links are confirmed on the full sets. Neighbourhoods
-   are compared in blocks of a fixed size, and a block reports which of its
-   nodes hang together, never its pairs.
+3. Within a neighbourhood, links are confirmed on the full sets. In a large one
+   all nodes are first compared with its hub, the node that most others have
+   met. Those linked with the hub hang together already and need to meet only
+   the others. What is left is compared in blocks of a fixed size, and a block
+   reports which of its nodes hang together, never its pairs.
 """
 
 from __future__ import annotations
@@ -149,21 +151,44 @@ def _confirm(percent: int):
 
 
 def _blocks(neighbourhoods: DataFrame) -> DataFrame:
-    """(node, block): any two nodes of a neighbourhood share a block, and no block outgrows its bound."""
-    sizes = neighbourhoods.groupBy("component").agg(F.count("*").alias("size"))
-    shared = neighbourhoods.join(sizes, "component")
+    """(node, block): two nodes of a neighbourhood share a block, unless both are ``settled``; no block outgrows its bound.
+
+    Settled nodes of one neighbourhood are known to hang together, so they need
+    to meet only the others.
+    """
+    sizes = neighbourhoods.groupBy("component").agg(F.count("*").alias("size"), F.count_if(~F.col("settled")).alias("open"))
+    shared = neighbourhoods.join(sizes, "component").where("open > 0")
     few = shared.where(F.col("size") <= SHARED)
     bins = few.count() // SHARED + 1
-    parts = F.ceil(F.col("size") / BLOCK)
-    mine = F.pmod(F.xxhash64("node"), parts)
+    parts, rest = F.ceil(F.col("open") / BLOCK), F.ceil((F.col("size") - F.col("open")) / BLOCK)
+    mine = F.when(F.col("settled"), parts + F.pmod(F.xxhash64("node"), rest)).otherwise(F.pmod(F.xxhash64("node"), parts))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("settled"), parts).otherwise(parts + rest) - 1)
     return few.select("node", F.struct(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("of"),
                                        F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high")).alias("block")).union(
         shared.where(F.col("size") > SHARED)
-        .select("node", "component", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+        .select("node", "component", mine.alias("mine"), F.explode(others).alias("other"))
         .select("node", F.struct(F.col("component").alias("of"), F.least("mine", "other").alias("low"),
                                  F.greatest("mine", "other").alias("high")).alias("block")))
 
 
+def _linked_to_hub(sets: DataFrame, neighbourhoods: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of the nodes in large neighbourhoods to the node b there that most others have met."""
+    parts = neighbourhoods.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > SHARED).select(
+        "component", F.ceil(F.col("size") / BLOCK).alias("parts"))
+    large = neighbourhoods.join(parts, "component")
+    meetings = met.groupBy("b").agg(F.count("*").alias("times"))
+    hubs = (large.join(meetings, F.col("node") == F.col("b")).groupBy("component", "parts")
+            .agg(F.max_by("b", F.struct("times", "b")).alias("hub")))
+    # One copy of the hub's set for each part of its neighbourhood, so that no task gets a whole large one.
+    hub_sets = (hubs.join(sets.toDF("hub", "hub_shingles"), "hub")
+                .select("component", "hub", "hub_shingles", F.explode(F.sequence(F.lit(1).cast("long"), "parts")).alias("part")))
+    members = large.select("node", "component", (F.pmod(F.xxhash64("node"), "parts") + 1).alias("part"))
+    common = F.size(F.array_intersect("shingles", "hub_shingles"))
+    return (sets.join(members, "node").join(hub_sets, ["component", "part"])
+            .where(100 * common >= percent * (F.size("shingles") + F.size("hub_shingles") - common))
+            .select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets have a similarity of ``percent`` or more.
 
@@ -182,15 +207,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         "doc_id long, n_shingles long, node long, keys array<long>"))
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    met = keyed.select("node", F.min("node").over(Window.partitionBy("key")).alias("least")).where("node <> least")
-    neighbourhoods = saved(components(met.toDF("a", "b")))
+    least = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    met = saved(keyed.join(least, "key").where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
+    neighbourhoods = saved(components(met))
 
     chosen = (described.where("node IS NOT NULL").join(neighbourhoods.select("node"), "node", "left_semi")
               .groupBy("node").agg(F.min("doc_id").alias("doc_id")).alias("chosen"))
-    sets = (text.join(chosen, F.expr("text.doc_id <=> chosen.doc_id")).select("node", "text")
-            .mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]))
-    links = (sets.join(_blocks(neighbourhoods), "node").groupBy("block")
-             .applyInPandas(_confirm(percent), "a long, b long"))
+    sets = saved(text.join(chosen, F.expr("text.doc_id <=> chosen.doc_id")).select("node", "text")
+                 .mapInArrow(_sets(shingle), "node long, shingles array<long>").dropDuplicates(["node"]))
+    to_hub = saved(_linked_to_hub(sets, neighbourhoods, met, percent))
+    settled = to_hub.select(F.col("a").alias("node"), F.lit(True).alias("settled"))
+    rest = neighbourhoods.join(settled, "node", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    links = to_hub.union(sets.join(_blocks(rest), "node").groupBy("block")
+                         .applyInPandas(_confirm(percent), "a long, b long"))
     groups = components(links)
 
     grouped = described.drop("keys").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
