@@ -14,6 +14,8 @@ it did the first time.
 
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,18 +27,59 @@ DEFAULT_HORIZON = timedelta(minutes=10)
 #: What a batch needs to know of the deliveries kept before it.
 KEPT_STORED = "dedup_key string, delivered_at timestamp, delivered_date date, batch_id bigint"
 _PARTITIONS = ["delivered_date", "batch_id"]
+#: Horizons of one key's time that one task looks through at once.
+PIECE = 6
 
 
 def dedup_key() -> F.Column:
     return F.coalesce(attribute("transaction_id"), F.col("message_id"))
 
 
-def _spaced(times: F.Column, step: int) -> F.Column:
-    """Of ascending times, the first and then each one at least ``step`` after the last one taken."""
-    def take(taken, t):
-        last = F.get(taken, F.size(taken) - 1)
-        return F.when(F.coalesce(t - last >= step, F.lit(True)), F.concat(taken, F.array(t))).otherwise(taken)
-    return F.aggregate(times, F.array().cast("array<bigint>"), take)
+def _spaced(times: F.Column, after: F.Column, step: int) -> F.Column:
+    """Of ascending times, the first at least ``step`` after ``after`` (NULL: the first of all), and so on from there."""
+    start = F.struct(after.alias("last"), F.array().cast("array<bigint>").alias("taken"))
+    def take(state, t):
+        return F.when(F.coalesce(t - state["last"] >= step, F.lit(True)),
+                      F.struct(t.alias("last"), F.concat(state["taken"], F.array(t)).alias("taken"))).otherwise(state)
+    return F.aggregate(times, start, take, lambda state: state["taken"])
+
+
+def last_taken(times: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where taking ascending times ``step`` apart ends, for each time within ``step`` of the first at which it can begin.
+
+    Returns (upto, last): beginning at or before ``upto[i]``, but after
+    ``upto[i - 1]``, the last time taken is ``last[i]``.
+    """
+    jump = np.searchsorted(times, times + step)
+    jump = np.where(jump < len(times), jump, np.arange(len(times)))
+    while (jump[jump] != jump).any():
+        jump = jump[jump]
+    begins = times[:np.searchsorted(times, times[0] + step) + 1]
+    last = times[jump[:len(begins)]]
+    final = np.append(last[1:] != last[:-1], True)
+    return begins[final], last[final]
+
+
+def _outcomes(step: int):
+    def run(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
+        upto, last = last_taken(np.sort(piece["_at"].to_numpy()), step)
+        return pd.DataFrame([(*key, upto, last)], columns=["_key", "_burst", "_piece", "upto", "last"])
+    return run
+
+
+def _taken_before(pieces: DataFrame, step: int) -> DataFrame:
+    """(_key, _burst, _piece, _after): the last time taken before each piece of a long burst, NULL for its first piece."""
+    by_piece = (pieces.groupBy("_key", "_burst", "_piece")
+                .applyInPandas(_outcomes(step), "_key string, _burst bigint, _piece bigint, upto array<bigint>, last array<bigint>"))
+
+    def follow(state, piece):
+        skipped = F.size(F.filter(piece["upto"], lambda t: t - state["after"] < step))
+        return F.struct(F.coalesce(F.get(piece["last"], skipped), state["after"]).alias("after"),
+                        F.concat(state["found"], F.array(F.struct(piece["_piece"].alias("_piece"), state["after"].alias("_after")))).alias("found"))
+
+    start = F.struct(F.lit(None).cast("bigint").alias("after"), F.array().cast("array<struct<_piece:bigint,_after:bigint>>").alias("found"))
+    return (by_piece.groupBy("_key", "_burst").agg(F.array_sort(F.collect_list(F.struct("_piece", "upto", "last"))).alias("_pieces"))
+            .select("_key", "_burst", F.inline(F.aggregate("_pieces", start, follow, lambda state: state["found"]))))
 
 
 def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
@@ -46,6 +89,9 @@ def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: t
     All else works on keys and times. Kept deliveries of a key lie at least one
     horizon apart, so a horizon-wide slot of time holds one at most and even a
     key with very many deliveries meets at most three of them in the join.
+    A key that is delivered without a pause is split into pieces of time: tasks
+    find how each piece ends for every way to enter it, the ends are chained, and
+    tasks then pick what each piece keeps.
     Deliveries without a key share one; those without a time share one instant.
     """
     step = horizon // timedelta(microseconds=1)
@@ -59,12 +105,18 @@ def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: t
     times = keyed.select("_key", "_at").distinct().withColumn("_slot", slot).alias("t")
     new = times.join(before.alias("b"), F.expr(f"t._key = b._key AND t._slot = b._slot AND abs(t._at - b._before) < {step}"), "left_anti")
 
-    # Deliveries on both sides of a quiet horizon cannot affect each other.
-    by_time = Window.partitionBy("_key").orderBy("_at")
-    bursts = (new.withColumn("_quiet", F.coalesce(F.col("_at") - F.lag("_at").over(by_time) >= step, F.lit(True)))
-              .withColumn("_burst", F.count_if("_quiet").over(by_time)))
-    kept = (bursts.groupBy("_key", "_burst").agg(F.array_sort(F.collect_list("_at")).alias("_times"))
-            .select("_key", F.explode(_spaced(F.col("_times"), step)).alias("_at")))
+    # Deliveries on both sides of a quiet horizon cannot affect each other, and no slot has such a pause inside.
+    by_slot = Window.partitionBy("_key").orderBy("_slot")
+    quiet = F.coalesce(F.col("_first") - F.lag("_last").over(by_slot) >= step, F.lit(True))
+    slots = (new.groupBy("_key", "_slot").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+             .withColumn("_begin", F.when(quiet, F.col("_slot")))
+             .withColumn("_burst", F.last("_begin", ignorenulls=True).over(by_slot))
+             .withColumn("_piece", F.expr(f"(_slot - _burst) div {PIECE}"))
+             .withColumn("_long", F.max("_piece").over(Window.partitionBy("_key", "_burst")) > 0))
+    pieces = new.join(slots.select("_key", "_slot", "_burst", "_piece", "_long"), ["_key", "_slot"])
+    kept = (pieces.groupBy("_key", "_burst", "_piece").agg(F.array_sort(F.collect_list("_at")).alias("_times"))
+            .join(_taken_before(pieces.where("_long"), step), ["_key", "_burst", "_piece"], "left")
+            .select("_key", F.explode(_spaced(F.col("_times"), F.col("_after"), step)).alias("_at")))
     return first.join(kept, ["_key", "_at"], "left_semi").drop("_key", "_at")
 
 
