@@ -47,21 +47,30 @@ def sequential_split(ml: DataFrame, eval_fraction: float = 0.2) -> DataFrame:
     """Adds ``split``: the last floor(eval_fraction * rows) rows (at least
     one) by transaction_ts then transaction_id are 'eval', the rest 'train'.
 
-    Only the two ordering columns are ranked, to find the first held-out
-    row; every row is then split by comparing its (time, id) with that
-    one-row cutoff, so the wide rows are neither sorted nor joined.
+    The two ordering columns are saved once. They are counted by day to find the
+    day of the first held-out row, and only that day's are ranked. Every row is
+    then split by comparing its (time, id) with that one row. NULLs come first in
+    both columns; rows equal to the first held-out one in both are all held out.
+    No rows give no rows.
     """
+    shared_dir(ml.sparkSession)
+    keys = ml.select("transaction_ts", "transaction_id").checkpoint()
+    day = F.expr("unix_seconds(transaction_ts) div 86400")
+    days = keys.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    running = days.select("day", F.sum("rows").over(Window.orderBy("day")).alias("upto"), "rows",
+                          F.sum("rows").over(Window.partitionBy()).alias("total"))
+    held = F.greatest(F.floor(F.col("total") * F.lit(str(eval_fraction)).cast("decimal(10,6)")), F.lit(1))
+    found = (running.withColumn("skip", F.col("total") - held - F.col("upto") + F.col("rows"))
+             .where((F.col("skip") >= 0) & (F.col("skip") < F.col("rows"))).first())
+    if found is None:
+        return ml.withColumn("split", F.lit(SPLIT_TRAIN))
     order = [F.col("transaction_ts").asc(), F.col("transaction_id").asc()]
-    keys = ml.select("transaction_ts", "transaction_id")
-    rows = keys.agg(F.count(F.lit(1))).scalar()
-    held = F.greatest(F.floor(rows * F.lit(str(eval_fraction)).cast("decimal(10,6)")), F.lit(1))
-    ranked = preceding_total(keys, order, out="_pos")
-    first_held = ranked.where(F.col("_pos") == rows - held)
-    cut_ts = first_held.select("transaction_ts").scalar()
-    cut_id = first_held.select("transaction_id").scalar()
-    at_or_after = (F.col("transaction_ts") > cut_ts) | (
-        (F.col("transaction_ts") == cut_ts) & (cut_id.isNull() | (F.col("transaction_id") >= cut_id)))
-    return ml.withColumn("split", F.when(at_or_after, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
+    cut_ts, cut_id = (preceding_total(keys.where(day.eqNullSafe(F.lit(found["day"]))), order, out="_pos")
+                      .where(F.col("_pos") == int(found["skip"])).select(F.unix_micros("transaction_ts"), "transaction_id").first())
+    ts, ident = F.timestamp_micros(F.lit(cut_ts).cast("bigint")), F.lit(cut_id).cast("string")
+    later = F.col("transaction_ts").isNotNull() if cut_ts is None else F.col("transaction_ts") > ts
+    same = F.col("transaction_ts").eqNullSafe(ts) & (F.lit(cut_id is None) | (F.col("transaction_id") >= ident))
+    return ml.withColumn("split", F.when(later | same, SPLIT_EVAL).otherwise(SPLIT_TRAIN))
 
 
 def validation_window(ml: DataFrame, q: float = 0.8, accuracy: int = 10000) -> DataFrame:
