@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import hour_of
-from cardwatch.functions.arith import MONEY, money_avg, money_sum, percent
+from cardwatch.functions.arith import MONEY, mean_half_up, money_avg, money_sum, percent
 
 NIGHT_LABEL = "night (22h-3h)"
 DAY_LABEL = "rest of day"
