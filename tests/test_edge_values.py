@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.arith import money_avg, money_sum
 from cardwatch.operators.events import is_json_object
 from cardwatch.operators.quality import clock_skew
+from cardwatch.operators.reports import class_profile
 from cardwatch.plans.modeling import compare_scores
 from cardwatch.session import configure
 from cardwatch.sources.csv import read_raw_csv
@@ -20,6 +21,14 @@ def test_huge_amounts_stay_in_sums_and_means(spark):
     assert cents.select(money_sum("amount")).first()[0] == 175.96
 
 
+def test_class_profile_rounds_means_half_away_from_zero(spark):
+    configure(spark)
+    rows = spark.sql("""SELECT * FROM VALUES (0L, 1.0D, 2L, TIMESTAMP '2024-01-01 01:00:00'), (0L, 2.01D, 3L, TIMESTAMP '2024-01-01 02:00:00'),
+                        (0L, 2.99D, NULL, TIMESTAMP '2024-01-01 02:30:00'), (1L, 5.0D, NULL, TIMESTAMP '2024-01-01 23:59:59')
+                        AS rows(is_fraud, amount, city_pop, transaction_ts)""")
+    assert [tuple(x) for x in class_profile(rows).collect()] == [(0, 3, 2.0, 3.0, 1.67), (1, 1, 5.0, None, 23.0)]
+
+
 def test_clock_skew_accepts_any_integer_epoch(spark):
     rows = spark.createDataFrame([("2024-01-02 00:00:00", "1704067200"), ("2024-01-02 00:00:00", "1704067200000000")],
                                  "trans_date_trans_time string, unix_time string")
