@@ -17,6 +17,8 @@ from cardwatch.plans.history import bronze_of
 from cardwatch.session import run_dir
 
 LOAD = ["ingestion_timestamp", "source_file"]
+#: Runs that share a backlog of load times.
+RUNS = 8
 LOADS = "ingestion_timestamp timestamp, source_file string, lines bigint, valid_lines bigint, added bigint, fold bigint"
 
 
@@ -70,8 +72,8 @@ def fold_loads(spark: SparkSession, bronze: DataFrame, lake: str) -> DataFrame:
     names = done.select(*LOAD).alias("done")
     same = F.expr(" AND ".join(f"new.{c} <=> done.{c}" for c in LOAD))
     valid = layers.valid_history_row()
-    typed = layers.canonicalize(bronze).alias("new").join(F.broadcast(names), same, "left_anti").withColumn("valid", valid)
-    pending = typed.groupBy(*LOAD).agg(F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid_lines")).persist()
+    typed = layers.canonicalize(bronze).alias("new").join(F.broadcast(names), same, "left_anti").withColumn("valid", valid).persist()
+    pending = typed.groupBy(*LOAD).agg(F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid_lines"))
     try:
         if pending.isEmpty():
             return done
@@ -89,16 +91,29 @@ def fold_loads(spark: SparkSession, bronze: DataFrame, lake: str) -> DataFrame:
                 .select(*[f"new.{c}" for c in LOAD], "lines", "valid_lines", F.coalesce("added", F.lit(0)).cast("bigint").alias("added"), F.lit(fold).cast("bigint").alias("fold"))
                 .coalesce(1).write.mode("append").parquet(f"{lake}/loads"))
     finally:
-        pending.unpersist()
+        typed.unpersist()
     return read_loads(spark, lake)
 
 
+def shared_out(times: list, runs: int = RUNS) -> list:
+    """Ascending load times as (first, last) of each run: one time a run while they are few, else about equally many."""
+    runs = min(runs, len(times))
+    cuts = [len(times) * i // runs for i in range(runs + 1)] if runs else [0]
+    return [(times[a], times[b - 1]) for a, b in zip(cuts, cuts[1:])]
+
+
 def fold_history(spark: SparkSession, folder: str, lake: str) -> DataFrame:
-    """Fold the history into ``lake`` as it was loaded: one run for each load time."""
+    """Fold the history into ``lake`` in the order in which it was loaded.
+
+    Each run writes to nearly every event day, whatever it brings, so a backlog
+    of many load times is shared out over a few runs. Every load still gets its
+    own line, with the same counts.
+    """
     bronze = bronze_of(spark, folder)
     times = [x[0] for x in bronze.select("ingestion_timestamp").distinct().orderBy("ingestion_timestamp").collect()]
-    for time in times:
-        loads = fold_loads(spark, bronze.where(F.col("ingestion_timestamp") == F.lit(time)), lake)
+    loads = read_loads(spark, lake)
+    for first, last in shared_out(times):
+        loads = fold_loads(spark, bronze.where(F.col("ingestion_timestamp").between(F.lit(first), F.lit(last))), lake)
     return loads
 
 

@@ -56,3 +56,18 @@ def test_a_fold_that_stops_half_way_is_done_again(spark, data_dir, monkeypatch):
     increments.fold_loads(spark, bronze, lake)
     assert increments.read_silver(spark, lake).count() == history.silver_of(spark, folder).count()
     assert files <= _files(lake)
+
+
+def test_a_long_backlog_is_folded_in_few_runs(spark, data_dir):
+    folder, lake = tempfile.mkdtemp(prefix="cardwatch-backlog-"), _lake()
+    history.configure(spark)
+    minutes = F.make_dt_interval(mins=F.pmod(F.xxhash64("row_id"), F.lit(4)).cast("int"))
+    (spark.read.parquet(os.path.join(data_dir, "sf0.001", "txn_raw.parquet")).withColumn("ingested_at", F.col("ingested_at") + minutes)
+          .write.parquet(os.path.join(folder, "txn_raw.parquet")))
+    loads = increments.fold_history(spark, folder, lake).collect()
+    times = sorted({x.ingestion_timestamp for x in loads})
+    assert len(times) > 2 * increments.RUNS and {x.fold for x in loads} == set(range(increments.RUNS))
+    assert [x.fold for x in sorted(loads, key=lambda x: x.ingestion_timestamp)] == sorted(x.fold for x in loads)
+    first = history.silver_of(spark, folder).groupBy("ingestion_timestamp").count().collect()
+    added = {t: sum(x.added for x in loads if x.ingestion_timestamp == t) for t in times}
+    assert {t: n for t, n in added.items() if n} == {x.ingestion_timestamp: x["count"] for x in first}
