@@ -34,9 +34,16 @@ LOGISTIC = "fraud_logistic"
 SAMPLE_COLUMNS = ["transaction_id", "transaction_ts", "amount", "category", "is_fraud"]
 
 
+def stored_ml_input(spark: SparkSession, folder: str) -> DataFrame:
+    """The model input written once and read back: the raw history is cleaned once, however often the rows are passed over."""
+    path = run_dir(spark, "model_input")
+    ml_input_of(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def split_of(spark: SparkSession, folder: str) -> DataFrame:
     """Model input with its train/eval split."""
-    return sampling.sequential_split(ml_input_of(spark, folder))
+    return sampling.sequential_split(stored_ml_input(spark, folder))
 
 
 def _eval_rows(split: DataFrame) -> DataFrame:
@@ -47,13 +54,6 @@ def _train_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == sampling.SPLIT_TRAIN)
 
 
-def stored_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The split computed once and read back, for training and scoring that pass over it many times."""
-    path = run_dir(spark, "split")
-    split_of(spark, folder).write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def model_root(spark: SparkSession, folder: str) -> str:
     """Registry folder for models trained on the history rows now in ``folder``; other rows, another folder."""
     raw = read_table(spark, folder, "txn_raw")
@@ -74,7 +74,7 @@ def trained_model(spark: SparkSession, folder: str, name: str = BOOSTED, version
     try:
         found, path = registry.resolve(spark, root, name, version)
     except (LookupError, AnalysisException):  # not registered, or no registry yet
-        return train(spark, root, stored_split(spark, folder), name, version)
+        return train(spark, root, split_of(spark, folder), name, version)
     return PipelineModel.load(path), found, path
 
 
@@ -125,7 +125,7 @@ def ids_selected(spark, folder):
 
 
 def _eval_scores(spark, folder, name):
-    split = stored_split(spark, folder)
+    split = split_of(spark, folder)
     model, _, _ = train(spark, model_root(spark, folder), split, name)
     return fraud_score(model, _eval_rows(split)).select("transaction_id", "is_fraud", "fraud_score")
 

@@ -9,6 +9,7 @@ from cardwatch.functions.arith import money_avg, money_sum
 from cardwatch.operators.events import is_json_object
 from cardwatch.operators.quality import clock_skew
 from cardwatch.operators.reports import class_profile
+from cardwatch.plans import modeling
 from cardwatch.plans.modeling import compare_scores
 from cardwatch.session import configure
 from cardwatch.sources.csv import read_raw_csv
@@ -67,3 +68,6 @@ def test_a_differing_newest_model_shows_in_every_row(spark):
     assert [x["score_after"] for x in same] == [0.3, 0.3] and [x["score_after"] for x in other] == [None, None]
 
 
+def test_the_split_is_taken_from_stored_model_input(spark, data_dir):
+    files = modeling.split_of(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and not any("txn_raw" in x for x in files)
