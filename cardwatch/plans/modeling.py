@@ -142,7 +142,7 @@ def boosted_scores(spark, folder):
 
 def predictions(spark, folder):
     model, _, _ = trained_model(spark, folder, BOOSTED)
-    rows = sampling.validation_window(ml_input_of(spark, folder)).drop("cutoff", "split_key")
+    rows = sampling.validation_window(stored_ml_input(spark, folder)).drop("cutoff", "split_key")
     scored = predict(model, rows)
     return scored.select("transaction_id", "transaction_ts", "amount", "category", "fraud_score")
 
@@ -211,7 +211,7 @@ def predict_report(spark, folder, k: int = 20, threshold: float = 0.30):
     """Score the validation window with the saved boosted model, attach the
     labels afterwards, and list the top risks."""
     model, _, _ = trained_model(spark, folder, BOOSTED)
-    ml = ml_input_of(spark, folder)
+    ml = stored_ml_input(spark, folder)
     window = sampling.validation_window(ml).drop("cutoff")
     scored = predict(model, window)
     labelled = sampling.attach_labels(scored, ml)

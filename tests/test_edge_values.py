@@ -71,3 +71,9 @@ def test_a_differing_newest_model_shows_in_every_row(spark):
 def test_the_split_is_taken_from_stored_model_input(spark, data_dir):
     files = modeling.split_of(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
     assert files and not any("txn_raw" in x for x in files)
+
+
+def test_the_risk_report_cleans_the_history_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(modeling, "trained_model", lambda *_: (_Constant(0.3), "v1", None))
+    report = modeling.predict_report(spark, os.path.join(data_dir, "sf0.001"))
+    assert report.count() == 20 and not any("txn_raw" in x for x in report.inputFiles())
