@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.arith import money_avg, money_sum
 from cardwatch.operators.events import is_json_object
+from cardwatch.operators.evaluation import evaluate
 from cardwatch.operators.quality import clock_skew
 from cardwatch.operators.reports import class_profile
 from cardwatch.plans import modeling
@@ -68,6 +69,17 @@ def test_a_differing_newest_model_shows_in_every_row(spark):
     assert [x["score_after"] for x in same] == [0.3, 0.3] and [x["score_after"] for x in other] == [None, None]
 
 
+def test_metrics_pass_over_the_scored_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def score(x):
+        read.add(1)
+        return x / 10
+
+    rows = spark.range(10).select(F.udf(score, "double")("id").alias("fraud_score"), (F.col("id") % 2).alias("is_fraud"))
+    assert tuple(evaluate(rows).first()) == (0.6,) * 5 and read.value == 10
+
+
 def test_the_split_is_taken_from_stored_model_input(spark, data_dir):
     files = modeling.split_of(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
     assert files and not any("txn_raw" in x for x in files)
