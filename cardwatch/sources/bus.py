@@ -2,17 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 
 
-def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, max_files_per_trigger: int = None, file_order: str = None) -> DataFrame:
     """Unbounded read of deliveries (payload, attributes, message id, clocks).
 
     ``path`` is a folder (or glob) of Parquet files that the capture keeps
     appending to; each new file is picked up once. The schema is fixed.
+    ``file_order`` names one more column, such as a partition of the folder,
+    whose numbers tell in which order the files were closed.
     """
-    reader = spark.readStream.schema(schemas.BUS_SCHEMA)
+    numbered = [T.StructField(file_order, T.LongType())] if file_order else []
+    reader = spark.readStream.schema(T.StructType(schemas.BUS_SCHEMA.fields + numbered))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

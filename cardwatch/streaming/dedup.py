@@ -10,6 +10,9 @@ What was kept is remembered in a table of keys and delivery times,
 partitioned by delivery day and micro-batch. A batch reads only the days it
 touches, and only what earlier batches wrote, so a retried batch decides as
 it did the first time.
+
+A micro-batch may hold many files of a capture. If a column tells their order,
+earlier files count first, just as if each had been a batch of its own.
 """
 
 from datetime import timedelta
@@ -22,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schemas
 from cardwatch.operators.events import attribute
+from cardwatch.session import shared_dir
 
 DEFAULT_HORIZON = timedelta(minutes=10)
 #: What a batch needs to know of the deliveries kept before it.
@@ -29,12 +33,31 @@ KEPT_STORED = "dedup_key string, delivered_at timestamp, delivered_date date, ba
 _PARTITIONS = ["delivered_date", "batch_id"]
 #: Horizons of one key's time that one task looks through at once.
 PIECE = 6
+#: Times of one key in a micro-batch that one task looks through; a key with more is shared out over tasks.
+FEW = 1_000_000
 
 
 def dedup_key() -> F.Column:
     return F.coalesce(attribute("transaction_id"), F.col("message_id"))
 
 
+def _take_in_order(step: int):
+    """Of rows (_key, _at) in order within each key, those at least ``step`` away from all taken before them."""
+    def run(frames):
+        current, taken = None, {}
+        for rows in frames:
+            free = []
+            for key, at in zip(rows["_key"], rows["_at"]):
+                if key != current:
+                    current, taken = key, {}
+                slot = at // step  # holds one taken time at most
+                free.append(all(abs(at - taken.get(x, at + step)) >= step for x in (slot - 1, slot, slot + 1)))
+                if free[-1]:
+                    taken[slot] = at
+            yield rows.loc[free, ["_key", "_at"]]
+    return run
+
+
 def _spaced(times: F.Column, after: F.Column, step: int) -> F.Column:
     """Of ascending times, the first at least ``step`` after ``after`` (NULL: the first of all), and so on from there."""
     start = F.struct(after.alias("last"), F.array().cast("array<bigint>").alias("taken"))
@@ -82,6 +105,33 @@ def _taken_before(pieces: DataFrame, step: int) -> DataFrame:
             .select("_key", "_burst", F.inline(F.aggregate("_pieces", start, follow, lambda state: state["found"]))))
 
 
+def _instant() -> F.Column:
+    return F.coalesce(F.unix_micros("delivered_at"), F.lit(0))
+
+
+def _keyed(deliveries: DataFrame, file_order: str = None) -> DataFrame:
+    """Deliveries with their key, instant and the order of their file."""
+    order = F.coalesce(F.col(file_order).cast("bigint"), F.lit(0)) if file_order else F.lit(0).cast("bigint")
+    return (deliveries.withColumn("dedup_key", dedup_key()).withColumn("_key", F.coalesce("dedup_key", F.lit("")))
+            .withColumn("_at", _instant()).withColumn("_order", order))
+
+
+def _apart_from(times: DataFrame, kept_before: DataFrame, step: int) -> DataFrame:
+    """Times (_key, _at) at least ``step`` away from those of the same key that were kept before, with their ``_slot``."""
+    slot = F.expr(f"_at div {step}")
+    before = (kept_before.select(F.coalesce("dedup_key", F.lit("")).alias("_key"), _instant().alias("_at"))
+              .select("_key", F.col("_at").alias("_before"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")))
+    return times.withColumn("_slot", slot).alias("t").join(
+        before.alias("b"), F.expr(f"t._key = b._key AND t._slot = b._slot AND abs(t._at - b._before) < {step}"), "left_anti")
+
+
+def _one_each(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """One delivery for each kept key and instant."""
+    same_instant = Window.partitionBy("_key", "_at").orderBy("_order", "message_id", "publish_time")
+    first = keyed.withColumn("_copy", F.row_number().over(same_instant)).where("_copy = 1")
+    return first.join(kept, ["_key", "_at"], "left_semi").drop("_key", "_at", "_order", "_copy")
+
+
 def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
     """Deliveries to keep, with their ``dedup_key``, given those kept before (dedup_key, delivered_at).
 
@@ -95,15 +145,8 @@ def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: t
     Deliveries without a key share one; those without a time share one instant.
     """
     step = horizon // timedelta(microseconds=1)
-    at, slot = F.coalesce(F.unix_micros("delivered_at"), F.lit(0)), F.expr(f"_at div {step}")
-    keyed = deliveries.withColumn("dedup_key", dedup_key()).withColumn("_key", F.coalesce("dedup_key", F.lit(""))).withColumn("_at", at)
-    same_instant = Window.partitionBy("_key", "_at").orderBy("message_id", "publish_time")
-    first = keyed.withColumn("_copy", F.row_number().over(same_instant)).where("_copy = 1").drop("_copy")
-
-    before = (kept_before.select(F.coalesce("dedup_key", F.lit("")).alias("_key"), at.alias("_at"))
-              .select("_key", F.col("_at").alias("_before"), F.explode(F.array(slot - 1, slot, slot + 1)).alias("_slot")))
-    times = keyed.select("_key", "_at").distinct().withColumn("_slot", slot).alias("t")
-    new = times.join(before.alias("b"), F.expr(f"t._key = b._key AND t._slot = b._slot AND abs(t._at - b._before) < {step}"), "left_anti")
+    keyed = _keyed(deliveries)
+    new = _apart_from(keyed.select("_key", "_at").distinct(), kept_before, step)
 
     # Deliveries on both sides of a quiet horizon cannot affect each other, and no slot has such a pause inside.
     by_slot = Window.partitionBy("_key").orderBy("_slot")
@@ -117,7 +160,19 @@ def dedup_redeliveries(deliveries: DataFrame, kept_before: DataFrame, horizon: t
     kept = (pieces.groupBy("_key", "_burst", "_piece").agg(F.array_sort(F.collect_list("_at")).alias("_times"))
             .join(_taken_before(pieces.where("_long"), step), ["_key", "_burst", "_piece"], "left")
             .select("_key", F.explode(_spaced(F.col("_times"), F.col("_after"), step)).alias("_at")))
-    return first.join(kept, ["_key", "_at"], "left_semi").drop("_key", "_at")
+    return _one_each(keyed, kept)
+
+
+def dedup_few(deliveries: DataFrame, kept_before: DataFrame, horizon: timedelta = DEFAULT_HORIZON, file_order: str = None) -> DataFrame:
+    """The same in fewer steps, for keys of which one task can look through all times.
+
+    ``file_order`` names a column of numbers; deliveries with a smaller one count before all others.
+    """
+    step = horizon // timedelta(microseconds=1)
+    keyed = _keyed(deliveries, file_order)
+    new = _apart_from(keyed.groupBy("_key", "_at").agg(F.min("_order").alias("_order")), kept_before, step)
+    in_order = new.select("_key", "_order", "_at").repartition("_key").sortWithinPartitions("_key", "_order", "_at")
+    return _one_each(keyed, in_order.mapInPandas(_take_in_order(step), "_key string, _at bigint"))
 
 
 def create_kept_table(spark: SparkSession, path: str) -> None:
@@ -125,13 +180,37 @@ def create_kept_table(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], KEPT_STORED).write.mode("append").partitionBy(*_PARTITIONS).parquet(path)
 
 
-def new_deliveries(batch: DataFrame, batch_id: int, path: str, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
-    """Deliveries of a micro-batch to keep, given what earlier batches stored at ``path``."""
-    first, last = batch.agg(F.min("delivered_at"), F.max("delivered_at")).first()
+def new_deliveries(batch: DataFrame, batch_id: int, path: str, horizon: timedelta = DEFAULT_HORIZON, file_order: str = None) -> DataFrame:
+    """Deliveries of a micro-batch to keep, given what earlier batches stored at ``path``.
+
+    ``file_order`` names a column of numbers that tells in which order the files of the batch arrived.
+    """
+    per_key = (batch.groupBy(F.coalesce(dedup_key(), F.lit("")).alias("_key"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last")))
+    first, last, most = per_key.agg(F.min("first"), F.max("last"), F.max("n")).first()
     near = F.col("delivered_date").between(*[
         F.to_date(F.lit(t).cast("timestamp") + F.lit(by)) for t, by in ((first, -horizon), (last, horizon))])
     before = batch.sparkSession.read.schema(KEPT_STORED).parquet(path).where(near & (F.col("batch_id") < batch_id))
-    return dedup_redeliveries(batch, before, horizon)
+    if (most or 0) <= FEW:
+        return dedup_few(batch, before, horizon, file_order).drop(file_order or "")
+    busy = per_key.where(F.col("n") > FEW).select("_key")
+    keyed = batch.withColumn("_key", F.coalesce(dedup_key(), F.lit("")))
+    few, many = (keyed.join(busy, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
+    return dedup_few(few, before, horizon, file_order).drop(file_order or "").unionByName(_file_by_file(many, before, horizon, file_order))
+
+
+def _file_by_file(deliveries: DataFrame, before: DataFrame, horizon: timedelta, file_order: str = None) -> DataFrame:
+    """Deliveries of busy keys to keep: the files follow one another, as each needs to know what was kept of those before it."""
+    if not file_order:
+        return dedup_redeliveries(deliveries, before, horizon)
+    shared_dir(deliveries.sparkSession)
+    number = F.coalesce(F.col(file_order).cast("bigint"), F.lit(0))
+    kept, before = None, before.select("dedup_key", "delivered_at")
+    for n in sorted(x[0] for x in deliveries.select(number).distinct().collect()):
+        found = dedup_redeliveries(deliveries.where(number == n).drop(file_order), before, horizon).checkpoint()
+        kept = kept.union(found) if kept else found
+        before = before.union(found.select("dedup_key", "delivered_at"))
+    return kept
 
 
 def store_kept(kept: DataFrame, batch_id: int, path: str) -> None:

@@ -47,7 +47,7 @@ def _replace_batch(df: DataFrame, path: str, day: str = None, sort_by: str = Non
        .parquet(path))
 
 
-def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
+def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None, file_order: str = None):
     """The foreachBatch function that dedups and writes one micro-batch of deliveries.
 
     ``enrich`` may add columns to the valid rows before they are stored. The
@@ -56,7 +56,7 @@ def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
     paths = table_paths(lake)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = events.classify(new_deliveries(batch, batch_id, paths[KEPT_TABLE], horizon)).persist()
+        classified = events.classify(new_deliveries(batch, batch_id, paths[KEPT_TABLE], horizon, file_order)).persist()
         try:
             tag = F.lit(batch_id).cast("bigint")
             valid = events.accepted_rows(classified)
@@ -80,15 +80,17 @@ def batch_writer(lake: str, horizon=DEFAULT_HORIZON, enrich=None):
 
 def start_ingest(spark: SparkSession, source: str, lake: str, checkpoint: str,
                  horizon=DEFAULT_HORIZON, max_files_per_trigger: int = None,
-                 available_now: bool = True, processing_time: str = None, enrich=None):
+                 available_now: bool = True, processing_time: str = None, enrich=None, file_order: str = None):
     """Start the ingest query; returns the running StreamingQuery.
 
     ``enrich`` (DataFrame -> DataFrame) may add the score columns to valid rows before they are stored.
+    ``file_order`` names a column that numbers the files of the source in the order in which they were
+    closed: a micro-batch of many files then keeps the deliveries that one batch per file would keep.
     """
     configure(spark)
     create_kept_table(spark, table_paths(lake)[KEPT_TABLE])
-    deliveries = read_messages(spark, source, max_files_per_trigger)
-    writer = deliveries.writeStream.foreachBatch(batch_writer(lake, horizon, enrich)).option("checkpointLocation", checkpoint)
+    deliveries = read_messages(spark, source, max_files_per_trigger, file_order)
+    writer = deliveries.writeStream.foreachBatch(batch_writer(lake, horizon, enrich, file_order)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -8,13 +8,16 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch import schemas
 from cardwatch.operators.monitoring import replay_reconciliation
 from cardwatch.operators.quality import order_audit
 from cardwatch.operators.sampling import attach_labels, validation_window
 from cardwatch.plans import history
+from cardwatch.streaming import dedup
 from cardwatch.streaming.dedup import create_kept_table, new_deliveries, store_kept
 
 START = dt.datetime(2026, 10, 1, 23, 0)
@@ -45,6 +48,24 @@ def test_dedup_over_batches_equals_a_plain_loop(spark):
     assert len(found) == len(set(found)) and set(found) == _kept_by_hand(batches, 10)
 
 
+@pytest.mark.parametrize("few", [1_000_000, 20])
+def test_files_taken_together_keep_what_they_keep_one_by_one(spark, monkeypatch, few):
+    monkeypatch.setattr(dedup, "FEW", few)
+    chance = random.Random(9)
+    files = [[(chance.choice("abbbbcdefgh"), 90 * n + chance.randint(-200, 60)) for _ in range(60)] for n in range(6)]
+    path = os.path.join(tempfile.mkdtemp(prefix="cardwatch-case-"), "kept")
+    create_kept_table(spark, path)
+    for number, together in enumerate((files[:4], files[4:])):
+        rows = [(f"m{i}", START, START + dt.timedelta(minutes=at), [("transaction_id", key)], bytearray(b"{}"), n)
+                for n, file in enumerate(together) for i, (key, at) in enumerate(file)]
+        deliveries = spark.createDataFrame(rows, T.StructType(schemas.BUS_SCHEMA.fields + [T.StructField("file", T.LongType())]))
+        store_kept(new_deliveries(deliveries, number, path, file_order="file").select("dedup_key", "delivered_at"), number, path)
+    stored = spark.read.parquet(path).select("dedup_key", "delivered_at").collect()
+    found = [(x.dedup_key, int((x.delivered_at - START).total_seconds() // 60)) for x in stored]
+    assert len(found) == len(set(found)) and set(found) == _kept_by_hand(files, 10)
+    assert set(found) != _kept_by_hand([sum(files, [])], 10)
+
+
 def test_deliveries_without_key_or_time_do_not_fail(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="cardwatch-case-"), "kept")
     create_kept_table(spark, path)
