@@ -95,8 +95,12 @@ def valid_history_row() -> Column:
 
 
 def filter_valid(typed: DataFrame) -> DataFrame:
-    """Keep typed history rows that pass silver's validity rule."""
-    return typed.where(valid_history_row())
+    """Keep typed history rows that pass silver's validity rule.
+
+    Rows are built whole before the rule sees them. Otherwise Spark moves the
+    rule ahead of the typing and parses the text anew for each comparison.
+    """
+    return typed.select(F.inline(F.array(F.struct("*")))).where(valid_history_row())
 
 
 def first_per_key(df: DataFrame, key: str, order: list) -> DataFrame:

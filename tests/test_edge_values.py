@@ -5,9 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cardwatch import schemas
 from cardwatch.functions.arith import money_avg, money_sum
 from cardwatch.operators.events import is_json_object
 from cardwatch.operators.evaluation import evaluate
+from cardwatch.operators.layers import bronze_rows, canonicalize, filter_valid
 from cardwatch.operators.quality import clock_skew
 from cardwatch.operators.reports import class_profile
 from cardwatch.plans import modeling
@@ -38,6 +40,20 @@ def test_clock_skew_accepts_any_integer_epoch(spark):
     assert found["rows"] == 2 and found["max_gap_days"] == 1.0
 
 
+def test_validity_rule_does_not_parse_the_text_again(spark):
+    configure(spark)
+    line = {"trans_num": "a", "trans_date_trans_time": "2024-01-01 10:00:00", "amt": "5.0", "dob": "1980-01-01", "lat": "1", "long": "1",
+            "merch_lat": "1", "merch_long": "1", "city_pop": "10", "is_fraud": "0", "ingested_at": "2024-02-01 00:00:00", "source_file": "x"}
+    lines = [line, line | {"trans_num": "b", "lat": "91"}, line | {"trans_num": "c", "amt": "nan"}]
+    columns = [*schemas.RAW_COLUMNS, "source_file", "ingested_at"]
+    raw = spark.createDataFrame([tuple(x.get(c) for c in columns) for x in lines], ", ".join(f"`{c}` string" for c in columns)).localCheckpoint()
+    typed = canonicalize(bronze_rows(raw))
+    valid = filter_valid(typed)
+    patterns, with_rule = (x._jdf.queryExecution().executedPlan().toString().count("RLIKE") for x in (typed, valid))
+    assert 0 < patterns == with_rule
+    assert valid.schema == typed.schema and [x.transaction_id for x in valid.collect()] == ["a"]
+
+
 def test_file_names_are_not_url_encoded(spark):
     folder = tempfile.mkdtemp(prefix="cardwatch-case-")
     with open(os.path.join(folder, "batch 1+2.csv"), "w") as file:
