@@ -214,8 +214,12 @@ def _file_by_file(deliveries: DataFrame, before: DataFrame, horizon: timedelta,
 
 
 def store_kept(kept: DataFrame, batch_id: int, path: str) -> None:
-    """Store kept deliveries as those of this batch, in place of what a failed attempt left."""
+    """Store kept deliveries as those of this batch, in place of what a failed attempt left.
+
+    A day's rows go to one file, or to more if it is large, not to one file from each task.
+    """
     (kept.withColumn("delivered_date", F.to_date("delivered_at")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .hint("rebalance", "delivered_date").sortWithinPartitions("delivered_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*_PARTITIONS).parquet(path))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.sources.tables import read_table
-from cardwatch.streaming import ingest, stored
+from cardwatch.streaming import dedup, ingest, stored
 
 
 def _rows(spark, lake):
@@ -103,3 +103,13 @@ def test_time_filters_leave_out_files(spark, lake):
     assert _pruned(ingest.read_dead_letters(spark, lake, last.date()), "processed_date")
     stored.compact_stream(spark, lake)
     assert wanted.count() == ingest.read_stream_table(spark, lake, arrived_since=since).where(F.col("processed_at") >= since).count()
+
+
+def test_kept_deliveries_of_a_day_go_to_one_file(spark):
+    path = tempfile.mkdtemp(prefix="cardwatch-kept-")
+    day = F.timestamp_seconds(F.col("id") % 3 * 86400)
+    kept = spark.range(600).repartition(20).select(F.col("id").cast("string").alias("dedup_key"), day.alias("delivered_at"))
+    dedup.store_kept(kept, 0, path)
+    stored_rows = spark.read.schema(dedup.KEPT_STORED).parquet(path)
+    assert len(stored_rows.inputFiles()) == 3
+    assert sorted(map(tuple, stored_rows.select(*kept.columns).collect())) == sorted(map(tuple, kept.collect()))
